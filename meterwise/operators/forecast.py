@@ -59,7 +59,8 @@ def slot_prices(forecast: DataFrame, as_of) -> DataFrame:
 def tile(slots: DataFrame, target_end, window_days: int = 7) -> DataFrame:
     """Repeat each region's last ``window_days`` local days cyclically up to ``target_end``.
 
-    ``slots``: region, period_from, period_to, rate. Synthetic day k (k = 1, 2, ...)
+    ``slots``: region, period_from, period_to, rate. ``target_end`` is a date, or a
+    DataFrame of (region, target_end) for a target per region. Synthetic day k (k = 1, 2, ...)
     is the last real day + k, up to the first day on or after ``target_end``; it
     copies source day (k - 1) mod n of the last n <= ``window_days`` real days
     (oldest first), shifted by whole 24-hour days. Returns region, period_from,
@@ -75,8 +76,12 @@ def tile(slots: DataFrame, target_end, window_days: int = 7) -> DataFrame:
     sources = ranked.filter(F.col("_rank") <= window_days).select(
         "region", F.col("_day").alias("source_day"), (F.col("_n") - F.col("_rank")).alias("_idx"), "_n", "_last"
     )
-    end = F.to_date(F.lit(target_end)) if not hasattr(target_end, "_jc") else target_end
     plan = sources.filter(F.col("_idx") == 0).select("region", "_n", "_last")
+    if isinstance(target_end, DataFrame):
+        plan = plan.join(target_end.select("region", "target_end"), "region", "inner")
+        end = F.col("target_end")
+    else:
+        end = F.to_date(F.lit(target_end)) if not hasattr(target_end, "_jc") else target_end
     plan = plan.withColumn("_k_max", F.datediff(end, F.col("_last"))).filter(F.col("_k_max") >= 1)
     synth = plan.select(
         "region", "_n", "_last", F.explode(F.sequence(F.lit(1), F.col("_k_max"))).alias("_k")

@@ -17,7 +17,7 @@ from meterwise.operators.temporal import asof_join, in_force_at, interval_join
 RATE_BUCKET_SECONDS = 86400
 
 
-def agreements_with_region(agreements: DataFrame, regions: DataFrame) -> DataFrame:
+def agreements_with_region(agreements: DataFrame, regions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Agreement rows renamed for joining, each with its account's supply region.
 
     The region is attached to the (small) agreement side, so readings never join
@@ -30,6 +30,7 @@ def agreements_with_region(agreements: DataFrame, regions: DataFrame) -> DataFra
         "product_code",
         F.col("valid_from").alias("agr_from"),
         F.col("valid_to").alias("agr_to"),
+        *extra,
     )
     reg = regions.select(F.col("account_id").alias("agr_account"), "region")
     return agr.join(reg, "agr_account", "left")
@@ -48,9 +49,14 @@ def rates_for_join(rates: DataFrame) -> DataFrame:
     )
 
 
-def with_agreement(readings: DataFrame, agreements: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each reading joined to every agreement of its meter point in force at its start."""
-    agr = agreements_with_region(agreements, regions)
+def with_agreement(
+    readings: DataFrame, agreements: DataFrame, regions: DataFrame, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each reading joined to every agreement of its meter point in force at its start.
+
+    ``extra`` names further agreement-side columns to carry (e.g. billing window).
+    """
+    agr = agreements_with_region(agreements, regions, extra)
     return interval_join(readings, agr, ["mpxn"], "period_from", "agr_from", "agr_to")
 
 

@@ -18,6 +18,7 @@ from meterwise.operators.forecast import slot_prices, tile
 from meterwise.operators.pricing import rate_at, rates_for_join, with_agreement, with_rate
 from meterwise.operators.readings import deduplicated_readings
 from meterwise.operators.temporal import broadcast_if_small, interval_join
+from meterwise.session import checkpoint_root
 
 SLOTS_PER_DAY = 48
 DAY_COST = "decimal(38,13)"
@@ -268,10 +269,15 @@ def billing_forecast(
     billing_options: DataFrame, forecast: DataFrame, as_of: Column,
 ) -> BillingResult:
     """Actual cost to date and projected total per account for its current billing period."""
+    checkpoint_root(consumption.sparkSession)
     windows, wq = billing_window(billing_options)
     meters, f_agr = billing_meters(agreements, windows, regions, as_of)
-    elapsed = elapsed_daily_costs(consumption, agreements, rates, regions, windows, as_of)
+    meters = meters.checkpoint()
+    # Priced days feed the gap fill, the means and the totals: cut the lineage
+    # once (reliable checkpoint in the shared checkpoint folder).
+    elapsed = elapsed_daily_costs(consumption, agreements, rates, regions, windows, as_of).checkpoint()
     filled, f_fill = gap_fill_days(meters, elapsed, rates, as_of)
+    filled = filled.checkpoint()
     means, f_mean = mean_daily_kwh(meters, all_days(elapsed, filled))
     flat, f_flat = remaining_cost_flat(meters, means, rates, as_of)
     tou, f_tou = remaining_cost_tou(meters, means, rates, forecast, as_of)

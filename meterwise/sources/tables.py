@@ -21,6 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the schema its files carry (for jobs that inspect the stored schema)."""
+    prepare(spark)
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, d).consumption``."""
 
@@ -28,6 +34,9 @@ class Tables:
         self.spark = prepare(spark)
         self.data_dir = data_dir
 
+    def read_raw(self, name: str) -> DataFrame:
+        return read_raw(self.spark, self.data_dir, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.TABLES:
             raise AttributeError(name)

@@ -14,8 +14,8 @@ from meterwise.session import prepare
 def landed_stream(
     spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Stream of Parquet files landing in ``folder`` (optionally only names matching ``pattern``)."""
-    reader = prepare(spark).readStream.schema(schema)
+    """Stream of Parquet files landing in ``folder`` or its subfolders (optionally only names matching ``pattern``)."""
+    reader = prepare(spark).readStream.schema(schema).option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files:

@@ -70,8 +70,9 @@ def elapsed_daily_costs(
     priced = with_rate(ra, rates, "containment")
     daily = (
         priced.withColumn("date", local_date("period_from"))
-        .groupBy("mpxn", "date", "account_id")
+        .groupBy("mpxn", "date")
         .agg(
+            F.max("account_id").alias("account_id"),
             F.count(F.lit(1)).alias("_n"),
             F.sum("raw_value").cast("decimal(18,5)").alias("total_kwh"),
             F.sum(F.col("raw_value") * F.col("unit_rate")).alias("_var"),

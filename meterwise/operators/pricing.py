@@ -12,18 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.operators.temporal import asof_join, in_force_at, interval_join
+from meterwise.operators.temporal import asof_join, broadcast_if_small, in_force_at, interval_join
 
 RATE_BUCKET_SECONDS = 86400
 
 
-def agreements_with_region(agreements: DataFrame, regions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Agreement rows renamed for joining, each with its account's supply region.
-
-    The region is attached to the (small) agreement side, so readings never join
-    on the account key, whose largest account may hold a big share of all rows.
-    """
-    agr = agreements.select(
+def agreements_for_join(agreements: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Agreement rows renamed for joining on the meter point."""
+    return agreements.select(
         "mpxn",
         F.col("id").alias("agreement_id"),
         F.col("account_id").alias("agr_account"),
@@ -32,8 +28,18 @@ def agreements_with_region(agreements: DataFrame, regions: DataFrame, extra: tup
         F.col("valid_to").alias("agr_to"),
         *extra,
     )
-    reg = regions.select(F.col("account_id").alias("agr_account"), "region")
-    return agr.join(reg, "agr_account", "left")
+
+
+def with_region(readings: DataFrame, regions: DataFrame) -> DataFrame:
+    """Attach the supply region of each reading's account (null when unknown).
+
+    The region table has one row per account and is broadcast when its estimated
+    size allows, so the readings keep their partitioning and the largest
+    account never concentrates in one task; beyond the limit the join is a
+    shuffle join whose hot account AQE splits.
+    """
+    reg = broadcast_if_small(regions.select("account_id", "region"))
+    return readings.join(reg, "account_id", "left")
 
 
 def rates_for_join(rates: DataFrame) -> DataFrame:
@@ -56,8 +62,8 @@ def with_agreement(
 
     ``extra`` names further agreement-side columns to carry (e.g. billing window).
     """
-    agr = agreements_with_region(agreements, regions, extra)
-    return interval_join(readings, agr, ["mpxn"], "period_from", "agr_from", "agr_to")
+    agr = agreements_for_join(agreements, extra)
+    return interval_join(with_region(readings, regions), agr, ["mpxn"], "period_from", "agr_from", "agr_to")
 
 
 def with_rate(priced: DataFrame, rates: DataFrame, method: str = "containment") -> DataFrame:

@@ -75,13 +75,13 @@ def daily_totals(
     carried: Sequence[str] = ("account_id", "energy"),
 ) -> DataFrame:
     """Per meter and day: total, number of readings and the day's expected half-hours."""
-    # A meter point belongs to one account and one energy, so carrying those as
-    # grouping keys changes no group and keeps the aggregate hash-based.
-    keys = list(keys) + [c for c in carried if c in readings.columns and c not in keys]
+    keys = list(keys)
+    carried = [c for c in carried if c in readings.columns and c not in keys]
     out = (
         readings.withColumn("date", day_of("period_from", basis))
         .groupBy(*keys, "date")
         .agg(
+            *[F.max(c).alias(c) for c in carried],
             F.sum(value).cast("decimal(18,5)").alias("total_kwh"),
             F.count(F.lit(1)).alias("slots"),
         )

@@ -105,8 +105,8 @@ def summary_rows(rd: DataFrame) -> DataFrame:
     """Daily kWh per meter and local day from deduplicated readings with ``kwh``."""
     return (
         rd.withColumn("date", local_date("period_from"))
-        .groupBy("mpxn", "date", "account_id", "energy")
-        .agg(F.sum("kwh").cast("decimal(18,5)").alias("total_kwh"))
+        .groupBy("mpxn", "date")
+        .agg(F.max("account_id").alias("account_id"), F.max("energy").alias("energy"), F.sum("kwh").cast("decimal(18,5)").alias("total_kwh"))
         .select("mpxn", "date", "account_id", "energy", "total_kwh")
     )
 

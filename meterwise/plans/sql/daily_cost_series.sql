@@ -2,7 +2,7 @@
 -- priced by the latest-starting rate of the agreed product in the account's region.
 WITH r AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY mpxn, period_from ORDER BY landed_at DESC, raw_value DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY mpxn, period_from ORDER BY landed_at DESC, raw_value DESC, account_id DESC NULLS LAST, energy DESC NULLS LAST, period_to DESC NULLS LAST, unit DESC NULLS LAST) AS rn
     FROM consumption
     WHERE energy = 'E' AND raw_value IS NOT NULL AND raw_value >= 0
       AND period_from >= TIMESTAMPTZ '2026-12-29 00:00:00+00' - INTERVAL 45 DAY

@@ -1,7 +1,7 @@
 -- Daily kWh per meter and Europe/London day, with reading count and expected half-hours.
 WITH r AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY mpxn, period_from ORDER BY landed_at DESC, raw_value DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY mpxn, period_from ORDER BY landed_at DESC, raw_value DESC, account_id DESC NULLS LAST, energy DESC NULLS LAST, period_to DESC NULLS LAST, unit DESC NULLS LAST) AS rn
     FROM consumption
     WHERE energy IN ('E', 'G') AND raw_value IS NOT NULL AND raw_value >= 0
   ) WHERE rn = 1

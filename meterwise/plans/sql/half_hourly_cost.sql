@@ -1,7 +1,7 @@
 -- Cost of every electricity half-hour of the year, priced by the latest-starting rate.
 WITH r AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY mpxn, period_from ORDER BY landed_at DESC, raw_value DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY mpxn, period_from ORDER BY landed_at DESC, raw_value DESC, account_id DESC NULLS LAST, energy DESC NULLS LAST, period_to DESC NULLS LAST, unit DESC NULLS LAST) AS rn
     FROM consumption
     WHERE energy IN ('E') AND raw_value IS NOT NULL AND raw_value >= 0 AND period_from >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND period_from < TIMESTAMPTZ '2027-01-01 00:00:00+00'
   ) WHERE rn = 1

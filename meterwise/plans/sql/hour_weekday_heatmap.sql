@@ -1,7 +1,7 @@
 -- Mean half-hourly (exact decimal mean, rounded half-up) electricity kWh per meter by local hour and weekday, last 45 days.
 WITH r AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY mpxn, period_from ORDER BY landed_at DESC, raw_value DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY mpxn, period_from ORDER BY landed_at DESC, raw_value DESC, account_id DESC NULLS LAST, energy DESC NULLS LAST, period_to DESC NULLS LAST, unit DESC NULLS LAST) AS rn
     FROM consumption
     WHERE energy IN ('E') AND raw_value IS NOT NULL AND raw_value >= 0 AND period_from >= TIMESTAMPTZ '2026-12-29 12:00:00+00' - INTERVAL 45 DAY
   ) WHERE rn = 1

@@ -105,8 +105,8 @@ def summary_stream_refresh(
             state.withColumn("date", local_date("period_from"))
             .join(touched, ["mpxn", "date"], "left_semi")
             .withColumn("kwh", est_kwh("energy", "raw_value"))
-            .groupBy("mpxn", "date", "account_id", "energy")
-            .agg(F.sum("kwh").cast("decimal(18,5)").alias("total_kwh"))
+            .groupBy("mpxn", "date")
+            .agg(F.max("account_id").alias("account_id"), F.max("energy").alias("energy"), F.sum("kwh").cast("decimal(18,5)").alias("total_kwh"))
         )
         wh.merge("daily_summary", days.select("account_id", "mpxn", "energy", "date", "total_kwh"),
                  ("mpxn", "date"), updates_win=True,
@@ -132,7 +132,8 @@ def daily_cost_stream_updates(
         state = wh.read("cost_readings", schema=None)
         rd = state.withColumn("date", local_date("period_from")).join(touched, ["mpxn", "date"], "left_semi")
         priced = priced_readings(rd, t.agreement, t.product_rate, regions, "containment")
-        days = priced.groupBy("mpxn", "date", "account_id").agg(
+        days = priced.groupBy("mpxn", "date").agg(
+            F.max("account_id").alias("account_id"),
             F.count(F.lit(1)).alias("slots"),
             F.sum("raw_value").cast("decimal(18,5)").alias("total_kwh"),
             F.sum(F.col("raw_value") * F.col("unit_rate")).alias("_var"),

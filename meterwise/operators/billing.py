@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterwise.functions.calendar import expected_slots, local_date, local_midnight, local_noon
 from meterwise.operators.agreements import current_agreement
 from meterwise.operators.forecast import slot_prices, tile
-from meterwise.operators.pricing import rate_at, rates_for_join, with_agreement, with_rate
+from meterwise.operators.pricing import RATE_BUCKET_SECONDS, rate_at, rates_for_join, with_agreement, with_rate
 from meterwise.operators.readings import deduplicated_readings
 from meterwise.operators.temporal import broadcast_if_small, interval_join
 from meterwise.session import checkpoint_root
@@ -122,7 +122,7 @@ def gap_fill_days(meters: DataFrame, elapsed: DataFrame, rates: DataFrame, as_of
     )
     hits = interval_join(
         missing, rates_for_join(rates), ["product_code", "region"], "_noon", "rate_from", "rate_to",
-        bucket_seconds=86400,
+        bucket_seconds=RATE_BUCKET_SECONDS,
     )
     best = hits.groupBy("mpxn", "date").agg(
         F.max_by("standing_charge", F.struct("rate_from", "rate_id")).alias("_stand")

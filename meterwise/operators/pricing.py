@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from meterwise.operators.temporal import asof_join, broadcast_if_small, in_force_at, interval_join
 
-RATE_BUCKET_SECONDS = 86400
+# Rate windows are bucketed by hour (half-hourly prices) or by day (daily prices).
+RATE_BUCKET_SECONDS = (3600, 86400)
 
 
 def agreements_for_join(agreements: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -51,7 +51,7 @@ def interval_join(
     ts: str,
     start: str,
     end: str,
-    bucket_seconds: int | None = None,
+    bucket_seconds: int | Sequence[int] | None = None,
     max_buckets: int = 2,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
@@ -59,10 +59,12 @@ def interval_join(
 
     Without ``bucket_seconds`` the join is an equi-join on ``on`` with the range as
     a residual condition; use it when few ranges share a key (agreements of one
-    meter point). With ``bucket_seconds`` the ranges spanning at most
-    ``max_buckets`` time buckets are copied into each bucket they cover and joined
-    on ``on`` + bucket, while longer or open-ended ranges (few per key) are joined
-    on ``on`` alone. Both halves are exact, so their union is the full answer.
+    meter point). With bucket sizes (one or several, e.g. an hour and a day) each
+    range goes to the smallest size whose buckets it spans at most
+    ``max_buckets`` of; it is copied into each bucket it covers and joined on
+    ``on`` + bucket, so a point only meets ranges near it in time. Longer or
+    open-ended ranges (few per key) are joined on ``on`` alone. Every range is
+    in exactly one part, so the union of the parts is the full answer.
     Column names other than ``on`` must not collide between the two sides.
     """
     on = list(on)
@@ -70,23 +72,27 @@ def interval_join(
         side = broadcast_if_small(ranges, broadcast_limit)
         return points.join(side, on, "inner").filter(_contains(ts, start, end))
 
-    micros = int(bucket_seconds) * 1_000_000
-    first = _bucket_of(F.col(start), micros)
-    last = _bucket_of(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"), micros)
-    tagged = ranges.withColumn("_first", first).withColumn(
-        "_last", F.when(F.col(end).isNotNull(), last)
-    )
-    short = tagged.filter(F.col("_last").isNotNull() & (F.col("_last") - F.col("_first") < max_buckets))
-    long = tagged.filter(F.col("_last").isNull() | (F.col("_last") - F.col("_first") >= max_buckets))
-    short = short.withColumn("_bucket", F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
-    long = long.drop("_first", "_last")
-
-    short = broadcast_if_small(short, broadcast_limit, factor=max_buckets)
-    long = broadcast_if_small(long, broadcast_limit)
-    bucketed = points.withColumn("_bucket", _bucket_of(F.col(ts), micros))
-    near = bucketed.join(short, on + ["_bucket"], "inner").filter(_contains(ts, start, end)).drop("_bucket")
-    far = points.join(long, on, "inner").filter(_contains(ts, start, end))
-    return near.unionByName(far)
+    sizes = sorted({int(bucket_seconds)} if isinstance(bucket_seconds, int) else {int(b) for b in bucket_seconds})
+    remaining = ranges
+    parts = []
+    for size in sizes:
+        micros = size * 1_000_000
+        first = _bucket_of(F.col(start), micros)
+        last = _bucket_of(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"), micros)
+        fits = F.col(end).isNotNull() & (last - first < max_buckets)
+        near = remaining.filter(fits).withColumn("_bucket", F.explode(F.sequence(first, last)))
+        remaining = remaining.filter(~F.coalesce(fits, F.lit(False)))
+        near = broadcast_if_small(near, broadcast_limit, factor=max_buckets)
+        bucketed = points.withColumn("_bucket", _bucket_of(F.col(ts), micros))
+        parts.append(
+            bucketed.join(near, on + ["_bucket"], "inner").filter(_contains(ts, start, end)).drop("_bucket")
+        )
+    far = broadcast_if_small(remaining, broadcast_limit)
+    parts.append(points.join(far, on, "inner").filter(_contains(ts, start, end)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def asof_ranges(
@@ -109,7 +115,7 @@ def asof_join(
     ts: str,
     start: str,
     tie: str,
-    bucket_seconds: int | None = 86400,
+    bucket_seconds: int | Sequence[int] | None = (3600, 86400),
     max_buckets: int = 2,
 ) -> DataFrame:
     """Backward as-of join: each point to the range of its key with the latest start <= ts."""

@@ -34,7 +34,9 @@ def readings(
     ``where`` is applied before deduplication; it must only test slot columns
     (``period_from``), so it removes whole slots and reaches the Parquet scan.
     """
-    src = t.consumption
+    # Only the columns the reports use reach the scan (the dedup struct would
+    # otherwise keep every landed column alive).
+    src = t.consumption.select("account_id", "mpxn", "energy", "period_from", "raw_value", "landed_at")
     if where is not None:
         src = src.filter(where)
     return with_kwh(deduplicated_readings(src, energies))

@@ -37,7 +37,7 @@ def test_interval_join_matches_brute_force(spark):
     expected = {
         (k, t, rid) for (k, t) in points for (rk, rid, s, e) in ranges if rk == k and s <= t and (e is None or t < e)
     }
-    for bucket in (None, 86400, 3600):
+    for bucket in (None, 86400, 3600, (3600, 86400)):
         got = interval_join(p, r, ["k"], "ts", "s", "e", bucket_seconds=bucket).select("k", "ts", "rid").collect()
         assert {(x.k, x.ts, x.rid) for x in got} == expected
         assert len(got) == len(expected)

@@ -73,26 +73,29 @@ def interval_join(
         return points.join(side, on, "inner").filter(_contains(ts, start, end))
 
     sizes = sorted({int(bucket_seconds)} if isinstance(bucket_seconds, int) else {int(b) for b in bucket_seconds})
+    levels = len(sizes)
     remaining = ranges
-    parts = []
-    for size in sizes:
+    tagged = []
+    point_keys = []
+    for level, size in enumerate(sizes):
         micros = size * 1_000_000
         first = _bucket_of(F.col(start), micros)
         last = _bucket_of(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"), micros)
         fits = F.col(end).isNotNull() & (last - first < max_buckets)
-        near = remaining.filter(fits).withColumn("_bucket", F.explode(F.sequence(first, last)))
+        # Bucket keys of all levels share one column: bucket x levels + level.
+        keys = F.transform(F.sequence(first, last), lambda x: x * levels + level)
+        tagged.append(remaining.filter(fits).withColumn("_bucket", F.explode(keys)))
         remaining = remaining.filter(~F.coalesce(fits, F.lit(False)))
-        near = broadcast_if_small(near, broadcast_limit, factor=max_buckets)
-        bucketed = points.withColumn("_bucket", _bucket_of(F.col(ts), micros))
-        parts.append(
-            bucketed.join(near, on + ["_bucket"], "inner").filter(_contains(ts, start, end)).drop("_bucket")
-        )
-    far = broadcast_if_small(remaining, broadcast_limit)
-    parts.append(points.join(far, on, "inner").filter(_contains(ts, start, end)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        point_keys.append(_bucket_of(F.col(ts), micros) * levels + level)
+    tagged.append(remaining.withColumn("_bucket", F.lit(-1).cast("long")))
+    point_keys.append(F.lit(-1).cast("long"))
+    side = tagged[0]
+    for part in tagged[1:]:
+        side = side.unionByName(part)
+    side = broadcast_if_small(side, broadcast_limit, factor=max_buckets * (levels + 1))
+    # Each point probes one bucket per level plus the long-range key: one join, points read once.
+    probes = points.withColumn("_bucket", F.explode(F.array(*point_keys)))
+    return probes.join(side, on + ["_bucket"], "inner").filter(_contains(ts, start, end)).drop("_bucket")
 
 
 def asof_ranges(

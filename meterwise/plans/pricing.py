@@ -122,13 +122,19 @@ def tariff_comparison(
         options, rates_for_join(t.product_rate), ["product_code", "region"], "period_from", "rate_from",
         "rate_to", bucket_seconds=RATE_BUCKET_SECONDS,
     )
+    # Overlapping windows may price one reading twice: collapse to one row per
+    # reading first, then per local day (two plain aggregates, no distinct count).
+    per_reading = priced.groupBy("mpxn", "product_code", "period_from").agg(
+        F.sum(F.col("raw_value") * F.col("unit_rate")).alias("_v"),
+        F.max("standing_charge").alias("_s"),
+    )
     daily = (
-        priced.withColumn("date", local_date("period_from"))
+        per_reading.withColumn("date", local_date("period_from"))
         .groupBy("mpxn", "product_code", "date")
         .agg(
-            F.count_distinct("period_from").alias("_priced"),
-            F.sum(F.col("raw_value") * F.col("unit_rate")).alias("_var"),
-            F.max("standing_charge").alias("_stand"),
+            F.count(F.lit(1)).alias("_priced"),
+            F.sum("_v").alias("_var"),
+            F.max("_s").alias("_stand"),
         )
     )
     totals = daily.groupBy("mpxn", "product_code").agg(

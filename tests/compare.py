@@ -8,18 +8,13 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = (
-    "consumption reading_pages account_snapshots agreement product product_rate tariff_charges "
-    "agile_forecast billing_options daily_consumption_summary job_run postcode_gsp"
-).split()
-
-
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
+    for file in os.listdir(data_dir):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            path = os.path.join(data_dir, file, "*.parquet") if os.path.isdir(os.path.join(data_dir, file)) else os.path.join(data_dir, file)
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 

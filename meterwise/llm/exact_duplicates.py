@@ -24,39 +24,41 @@ def squeezed(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, keep_id, group_size, kept, text_sha256 of every row of ``docs`` (doc_id, text).
+    """doc_id, keep_id, group_size, kept, text_sha256, text_hash of every row of ``docs`` (doc_id, text).
 
     Texts are equal if they are the same without white space (space, 9 to 13). Of equal texts
     the one with the most code points stays, then the one with the smallest doc_id: ``keep_id``
     is that document, and ``kept`` marks it. Null texts count as empty, and empty texts are equal.
 
-    A row that repeats both doc_id and text of the one that stays is marked kept as well. Null
-    ids come last among equals. No rows give no rows; other columns are ignored.
+    Null ids come last among equals. Where doc_ids repeat, a hash of the original text decides,
+    and a row that repeats both id and text of the one that stays is marked kept as well. No
+    rows give no rows; other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "exact-duplicates")
     text, rest = F.coalesce(F.col("text").cast("string"), F.lit("")), squeezed(F.col("text"))
-    active = docs.select(F.col("doc_id").cast("long"), F.length(text).alias("n_points"), F.unhex(F.sha2(rest, 256)).alias("sha"), F.lit(0).cast("long").alias("part"), rest.alias("rest"))
+    active = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.length(text).alias("n_points"), F.unhex(F.sha2(rest, 256)).alias("sha"), F.lit(0).cast("long").alias("part"), rest.alias("rest"))
     done, width = [], FIRST_DIGIT
     while not done or not active.isEmpty():
         digit = F.substring("rest", 1, width)
         ended = F.length("digit") < width
-        best = F.min(F.struct(-F.col("n_points"), F.col("doc_id").isNull(), "doc_id"))["doc_id"]
-        parts = active.groupBy("part", digit.alias("digit")).agg(F.count("*").alias("group_size"), best.alias("keep_id")).filter("group_size > 1")
+        best = F.min(F.struct(-F.col("n_points"), F.col("doc_id").isNull(), "doc_id", "text_hash"))
+        parts = active.groupBy("part", digit.alias("digit")).agg(F.count("*").alias("group_size"), best.alias("best")).filter("group_size > 1")
         # The number of a part is drawn once and stored, so a repeated task can't change it.
-        parts = scratch.table(parts.select("part", "digit", "group_size", "keep_id", ended.alias("ended"), F.monotonically_increasing_id().alias("next")))
+        parts = scratch.table(parts.select("part", "digit", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.text_hash").alias("keep_hash"), ended.alias("ended"), F.monotonically_increasing_id().alias("next")))
         split = active.withColumn("digit", digit).join(parts, ["part", "digit"], "left")
         goes_on = F.col("next").isNotNull() & ~F.col("ended")
         split = scratch.table(split.select(
-            "doc_id", "n_points", "sha",
+            "doc_id", "text_hash", "n_points", "sha",
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
             F.when(F.col("next").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+            F.coalesce("keep_hash", "text_hash").alias("keep_hash"),
             F.when(goes_on, F.col("next")).alias("part"),
             F.when(goes_on, F.expr(f"substring(rest, {width + 1})")).alias("rest"),
         ))
-        done.append(split.filter("part is null").select("doc_id", "keep_id", "group_size", "sha"))
-        active = split.filter("part is not null").select("doc_id", "n_points", "sha", "part", "rest")
+        done.append(split.filter("part is null").select("doc_id", "text_hash", "keep_id", "keep_hash", "group_size", "sha"))
+        active = split.filter("part is not null").select("doc_id", "text_hash", "n_points", "sha", "part", "rest")
         width *= GROWTH
     out = done[0]
     for more in done[1:]:
         out = out.union(more)
-    return out.select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
+    return out.select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id and text_hash = keep_hash").alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"), "text_hash")

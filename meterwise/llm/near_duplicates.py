@@ -67,7 +67,7 @@ def set_key(shingles: np.ndarray) -> bytes:
 
 
 def signatures(docs: DataFrame, threshold: float, rows: int = BAND_ROWS) -> DataFrame:
-    """doc_id, n_shingles, set_key and band hashes of each document (the last two null without words)."""
+    """doc_id, text_hash, n_shingles, set_key and band hashes of each document (the last two null without words)."""
     bands = band_count(threshold, rows)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,11 +87,12 @@ def signatures(docs: DataFrame, threshold: float, rows: int = BAND_ROWS) -> Data
                     grid = hasher.signature(shingles).reshape(bands, rows).astype(np.uint64)
                     hashes.append(mix64(mix64((mix64(grid + np.uint64(1)) * weights).sum(axis=1, dtype=np.uint64)) + salt).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(start, len(texts)), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_key", "bands"],
+                    [batch["doc_id"].slice(start, len(texts)), batch["text_hash"].slice(start, len(texts)), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
+                    ["doc_id", "text_hash", "n_shingles", "set_key", "bands"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(make, "doc_id long, n_shingles long, set_key binary, bands array<long>")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return texts.mapInArrow(make, "doc_id long, text_hash long, n_shingles long, set_key binary, bands array<long>")
 
 
 def _linked(texts: pa.Array, percent: int) -> list[tuple[bytes, bytes]]:
@@ -130,7 +131,7 @@ def _linked(texts: pa.Array, percent: int) -> list[tuple[bytes, bytes]]:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Groups of near-duplicate documents: doc_id, n_shingles, component_id, kept; a row per document.
+    """Groups of near-duplicate documents: doc_id, n_shingles, component_id, text_hash, kept; a row per document.
 
     Two documents are linked if their shingle sets have a Jaccard similarity of ``percent`` per
     cent or more; ``component_id`` is the smallest doc_id that links lead to, and ``kept`` marks
@@ -166,6 +167,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     copies = classes.filter("n_rows > 1").join(linked, "set_key", "left_anti").select("set_key", F.col("first_id").alias("least_id"))
     groups = scratch.table(linked.union(copies))
 
-    out = linkable.join(groups, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("least_id", "doc_id").alias("component_id"))
-    alone = rows.filter("doc_id is null or set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    out = linkable.join(groups, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("least_id", "doc_id").alias("component_id"), "text_hash")
+    alone = rows.filter("doc_id is null or set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_hash")
     return out.union(alone).withColumn("kept", F.expr("doc_id <=> component_id"))

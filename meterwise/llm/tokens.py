@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from meterwise.llm.words import slices
+
 #: Word pieces whose ids are remembered in each Python process (about 200 bytes each).
 REMEMBERED = 1_000_000
 #: A full stop or comma that may be one token with what stands beside it.
@@ -63,3 +69,16 @@ class TextEncoder:
         for i, words in pieces.items():
             out[i] = b"".join(map(self.known.__getitem__, words))
         return out
+
+
+def token_counts(docs: DataFrame, tokenizer: str, added: int = 1) -> DataFrame:
+    """doc_id and n_tokens of every row of ``docs`` (doc_id, text): its ids and ``added`` more, for the end id."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(tokenizer)
+        for batch in batches:
+            for first, part in slices(batch["text"]):
+                sizes = [len(ids) // 4 + added for ids in encoder.encode([x or "" for x in part.to_pylist()])]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(part)), pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(count, "doc_id long, n_tokens long")

@@ -76,10 +76,13 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[at[0] : at[-1]], at - at[0]
 
 
-def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word in ``data``, and the index of each text's first word (and the end)."""
+def word_spans(data: np.ndarray, at: np.ndarray, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word in ``data``, and the index of each text's first word (and the end).
+
+    ``between`` says for each of the 256 byte values whether it separates words.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_IS_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2] if len(data) > 1 else begins[1:]
     edges = at[(at > 0) & (at < len(data))]
@@ -94,10 +97,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the index of each text's first word (and the end)."""
     data, at = utf8(texts)
     starts, ends, first = word_spans(data, at)
+    return hash_spans(data, starts, ends), first
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, with A-Z as a-z."""
     up, down = _powers_to(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=total[1:])
-    return mix64((total[ends] - total[starts]) * down[starts]), first
+    return mix64((total[ends] - total[starts]) * down[starts])
 
 
 def shingle_hashes(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:

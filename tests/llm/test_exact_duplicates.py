@@ -11,7 +11,7 @@ from meterwise.llm.queries import sql
 
 def test_whole_table_equals_sql(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
-    assert differences(exact_duplicates(docs).toPandas(), duckdb_result(sf001, sql("exact_duplicates"))) == []
+    assert differences(exact_duplicates(docs).drop("text_hash").toPandas(), duckdb_result(sf001, sql("exact_duplicates"))) == []
 
 
 def test_long_common_beginnings_and_odd_rows(spark):

@@ -45,7 +45,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         parts = active.groupBy("part", digit.alias("digit")).agg(F.count("*").alias("group_size"), best.alias("best")).filter("group_size > 1")
         # The number of a part is drawn once and stored, so a repeated task can't change it.
         parts = scratch.table(parts.select("part", "digit", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.text_hash").alias("keep_hash"), ended.alias("ended"), F.monotonically_increasing_id().alias("next")))
-        split = active.withColumn("digit", digit).join(parts, ["part", "digit"], "left")
+        # How many parts go on follows the corpus, so they are never broadcast, whatever their size.
+        split = active.withColumn("digit", digit).join(parts.hint("merge"), ["part", "digit"], "left")
         goes_on = F.col("next").isNotNull() & ~F.col("ended")
         split = scratch.table(split.select(
             "doc_id", "text_hash", "n_points", "sha",

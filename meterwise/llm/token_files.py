@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwise.llm.tokens import TextEncoder
+from meterwise.llm.tokens import encoder_for
 from meterwise.llm.words import slices
 
 BLOCK = 128
@@ -45,10 +45,13 @@ def pack_blocks(ids: np.ndarray, percentile: float = PERCENTILE) -> dict[str, by
     values[len(ids) :] = ids[-1:] if len(ids) else 0
     values = values.reshape(count, BLOCK)
     least = values.min(axis=1) if count else np.zeros(0, np.uint32)
-    values = (values - least[:, None]).astype(np.uint64)
-    held = np.partition(values, int(np.ceil(percentile * BLOCK)) - 1, axis=1)[:, int(np.ceil(percentile * BLOCK)) - 1] if count else values[:, 0]
+    values -= least[:, None]
+    if not values.size or values.max() < 1 << 16:
+        values = values.astype(np.uint16)  # half the memory to go through
+    rank = int(np.ceil(percentile * BLOCK)) - 1
+    held = np.partition(values, rank, axis=1)[:, rank]
     widths = np.ceil(np.log2(held.astype(np.float64) + 1)).astype(np.uint8)
-    large = (values >> widths[:, None].astype(np.uint64)) > 0
+    large = values > ((1 << widths.astype(np.uint64)) - np.uint64(1)).astype(values.dtype)[:, None]
     blocks, places = np.nonzero(large)
     exceptions = values[large].astype("<u4")
     values[large] = 0
@@ -56,7 +59,7 @@ def pack_blocks(ids: np.ndarray, percentile: float = PERCENTILE) -> dict[str, by
     packed = np.zeros(int(starts[-1]), "<u8")
     for width in np.unique(widths[widths > 0]).tolist():
         chosen = np.flatnonzero(widths == width)
-        lanes, words = values[chosen].reshape(len(chosen), 2, 64), np.zeros((len(chosen), 2, width), np.uint64)
+        lanes, words = values[chosen].astype(np.uint64).reshape(len(chosen), 2, 64), np.zeros((len(chosen), 2, width), np.uint64)
         for i, (word, bit, over) in enumerate(_lanes(width)):
             words[:, :, word] |= lanes[:, :, i] << np.uint64(bit)
             if over:
@@ -89,7 +92,7 @@ def unpack_blocks(parts: dict[str, bytes], n_ids: int) -> np.ndarray:
 
 def _segments(tokenizer: str, end_id: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, place = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes(), 0
+        encoder, end, place = encoder_for(tokenizer), np.array([end_id], "<u4").tobytes(), 0
         part = TaskContext.get().partitionId()
         doc_ids: list[int | None] = []
         held: list[bytes] = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -71,11 +72,17 @@ class TextEncoder:
         return out
 
 
+@cache
+def encoder_for(path: str) -> TextEncoder:
+    """The encoder of this process for a vocabulary file; later tasks profit from what it remembers."""
+    return TextEncoder(path)
+
+
 def token_counts(docs: DataFrame, tokenizer: str, added: int = 1) -> DataFrame:
     """doc_id and n_tokens of every row of ``docs`` (doc_id, text): its ids and ``added`` more, for the end id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = encoder_for(tokenizer)
         for batch in batches:
             for first, part in slices(batch["text"]):
                 sizes = [len(ids) // 4 + added for ids in encoder.encode([x or "" for x in part.to_pylist()])]

@@ -147,12 +147,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = unpack_blocks(row, row["n_ids"])
                 ends = np.cumsum(row["doc_sizes"], dtype=np.int64)
                 starts = ends - row["doc_sizes"]
-                bytes_of = ids.tobytes()
+                held = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.concatenate(([0], ends * 4))), pa.py_buffer(ids)])
                 for at in range(0, len(ends), 1000):
                     some = slice(at, at + 1000)
                     yield pa.RecordBatch.from_arrays([
                         pa.array(row["doc_ids"][some], pa.int64()), pa.array(starts[some] + row["start"]), pa.array(ends[some] - starts[some]),
-                        pa.array([bytes_of[4 * a : 4 * b] for a, b in zip(starts[some].tolist(), ends[some].tolist())], pa.binary()),
+                        held[some].cast(pa.binary()),
                     ], ["doc_id", "start", "n_tokens", "ids"])
 
     segments = spark.read.schema(SEGMENTS).parquet(f"{path}/segments")

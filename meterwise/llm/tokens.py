@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -18,6 +19,8 @@ from meterwise.llm.words import slices
 
 #: Word pieces whose ids are remembered in each Python process (about 200 bytes each).
 REMEMBERED = 1_000_000
+#: New pieces that are encoded as one text.
+TOGETHER = 500
 #: A full stop or comma that may be one token with what stands beside it.
 _JOINED_STOP = re.compile(r"[.,](?:(?<![^\W_][.,])|(?![^\W_]|[ \n]|\Z))")
 
@@ -51,24 +54,46 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.by_piece = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and self.tokenizer.normalizer is None
         self.known: dict[str, bytes] = {}
+        # A token of a byte-level vocabulary is spelled with one character for each byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _piece_ids(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece. Those that begin with white space are encoded many at a time."""
+        alone = [p for p in pieces if p[0] in "\0.,"]
+        out = dict(zip(alone, self._ids([p.removeprefix("\0") for p in alone])))
+        rest = [p for p in pieces if p[0] not in "\0.,"]
+        texts = [p if p[0] == "\n" else " " + p for p in rest]
+        groups = self._ids(["".join(texts[i : i + TOGETHER]) for i in range(0, len(texts), TOGETHER)])
+        ids = b"".join(groups)
+        # The tokens of all pieces in a row end where the pieces end.
+        ends = np.cumsum(self.token_bytes[np.frombuffer(ids, np.uint32)])
+        stops = 4 * (np.searchsorted(ends, np.cumsum([len(t.encode()) for t in texts])) + 1)
+        start = 0
+        for piece, stop in zip(rest, stops.tolist()):
+            out[piece] = ids[start:stop]
+            start = stop
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids as little-endian unsigned 32-bit integers."""
+        """For each text its ids as unsigned 32-bit integers, little-endian as the machine is."""
         out: list[bytes] = [b""] * len(texts)
         pieces = {i: _pieces(t) if self.by_piece else None for i, t in enumerate(texts) if t}
         whole = [i for i, found in pieces.items() if found is None]
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
             del pieces[i]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
         new = list(set(chain.from_iterable(pieces.values())).difference(self.known))
-        self.known.update(zip(new, self._ids([p[1:] if p[0] == "\0" else p if p[0] in "\n.," else " " + p for p in new])))
+        self.known.update(self._piece_ids(new))
         for i, words in pieces.items():
             out[i] = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > REMEMBERED:  # full: words that came first are mostly the frequent ones
+            for piece in new:
+                del self.known[piece]
         return out
 
 

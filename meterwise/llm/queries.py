@@ -79,7 +79,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the labels of documents that are not held out."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     good = labels.filter("quality is not null").groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("good"))
-    labelled = docs.filter(~held_out()).select("doc_id", "text").join(good, "doc_id")
+    # Labels grow with the corpus, so they are never broadcast, whatever their size.
+    labelled = docs.filter(~held_out()).select("doc_id", "text").join(good.hint("merge"), "doc_id")
     scored = quality.score_quality(docs, quality.learn_quality(labelled))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -13,17 +13,18 @@ from meterwise.llm.exact_duplicates import exact_duplicates
 from meterwise.llm.language import UNKNOWN, identify_languages, learn_languages
 from meterwise.llm.mixing import mixed_documents
 from meterwise.llm.near_duplicates import near_duplicates
-from meterwise.llm.packing import pack
+from meterwise.llm.packing import pack_documents
 from meterwise.llm.queries import SCHEDULES, vocabulary
 from meterwise.llm.scratch import Scratch
-from meterwise.llm.tokens import token_counts
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; a missing ``lang`` is filled in."""
     model = learn_languages(docs)
-    found = identify_languages(docs.select("text", F.struct("*").alias("doc")), model, "doc").filter(F.col("lang_pred") != UNKNOWN)
-    return found.select(*[(F.coalesce("doc.lang", "lang_pred") if c == "lang" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")
+    found = identify_languages(docs.select(rest, "text"), model, ("rest", "text")).filter(F.col("lang_pred") != UNKNOWN)
+    special = {"text": F.col("text"), "lang": F.coalesce("rest.lang", "lang_pred")}
+    return found.select(*[special.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns])
 
 
 def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each document's tokens go in training sequences."""
-    return pack(token_counts(docs, vocabulary()))
+    return pack_documents(docs, vocabulary())
 
 
 STAGES = [

@@ -9,7 +9,7 @@ the fewest bits, phrases times the cost of pointing at one, wins.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -147,8 +147,8 @@ def phrase_counts(model: LanguageModel, coded: np.ndarray, at: np.ndarray) -> np
     return np.stack([np.bincount(owner, row, len(sizes)) for row in phrases], axis=1) if len(owner) else np.zeros((len(sizes), len(model.names)))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, carry: str = "doc_id") -> DataFrame:
-    """lang_pred and score of every row of ``docs``, over its whole text, after its column ``carry``.
+def identify_languages(docs: DataFrame, model: LanguageModel | None, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """lang_pred and score of every row of ``docs``, over its whole text, after its columns ``carry``.
 
     ``score`` is the winner's share of the likelihood of all languages, from 0 to 1. Texts that
     are null or have no letter, and all texts if nothing was learned, are ``und`` with score 0.
@@ -170,7 +170,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, carry: str
                     share = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
                     scores = np.where(found, share, 0.0)
                     names = [model.names[k] if there else UNKNOWN for k, there in zip(best.tolist(), found.tolist())]
-                yield pa.RecordBatch.from_arrays([batch[carry].slice(first, len(part)), pa.array(names, pa.string()), pa.array(scores, pa.float64())], [carry, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(first, len(part)) for c in carry), pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*carry, "lang_pred", "score"])
 
-    result = StructType([docs.schema[carry], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.select(carry, F.col("text").cast("string")).mapInArrow(predict, result)
+    result = StructType([*(docs.schema[c] for c in carry), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return docs.select(*dict.fromkeys([*carry, "text"])).mapInArrow(predict, result)

@@ -34,7 +34,7 @@ BAND_ROWS = 8
 MISS = 1e-4
 RING = 1 << 20
 #: Text characters that may meet in one comparing task.
-UNIT_CHARS = 8_000_000
+UNIT_CHARS = 4_000_000
 
 
 def band_count(threshold: float, rows: int = BAND_ROWS, miss: float = MISS) -> int:
@@ -114,13 +114,11 @@ def _linked(texts: pa.Array, percent: int) -> list[tuple[bytes, bytes]]:
     a, b = [], []
     for i in range(len(keys) - 1):
         own = index[at[i] : at[i + 1]]
-        first, length = starts[own], ends[own] - starts[own]
-        own = own[length > 1]
-        if not len(own):
-            continue
-        first, length = starts[own], ends[own] - starts[own]
-        places = np.repeat(first - np.concatenate(([0], np.cumsum(length)[:-1])), length) + np.arange(length.sum())
-        shared = np.bincount(holders[places], minlength=len(keys))[i + 1 :]
+        own = own[ends[own] - starts[own] > 1]
+        shared = np.zeros(len(keys), np.int64)
+        for part in range(0, len(own), 256):
+            shared += np.bincount(np.concatenate([holders[starts[k] : ends[k]] for k in own[part : part + 256].tolist()]), minlength=len(keys))
+        shared = shared[i + 1 :]
         found = np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[i + 1 :] - shared)) + i + 1
         a.append(np.full(len(found), i))
         b.append(found)

@@ -16,6 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.llm.scratch import Scratch
+from meterwise.llm.tokens import token_counts
+
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 #: Documents that are packed together; more would fill the sequences hardly better.
 GROUP_ROWS = 50_000
@@ -59,6 +62,12 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES, cos
     return place, start, [min(c for c in capacities if c >= n) for n in used]
 
 
+def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``pack`` for ``docs`` (doc_id, text), each with its token ids by the vocabulary file and an end id."""
+    # Counts are stored first: with both steps in one task, twice as many Python processes would run.
+    return pack(Scratch(docs.sparkSession, "packing").table(token_counts(docs, tokenizer)))
+
+
 def pack(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES, cost: Callable[[int], float] = sequence_cost) -> DataFrame:
     """Where each document goes: a row for each piece of a document.
 

@@ -14,7 +14,6 @@ from meterwise.llm import language, licenses, mixing, packing, quality, secret_s
 from meterwise.llm import near_duplicates as near
 from meterwise.llm.scratch import Scratch
 from meterwise.llm.token_files import read_token_files, write_token_files
-from meterwise.llm.tokens import token_counts
 
 #: Weights of the sources at the start and end of training, taken in turn; their means are 5, 2 and 1.
 SCHEDULES = [(5.0, 5.0), (1.0, 3.0), (1.5, 0.5)]
@@ -67,7 +66,7 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each document's tokens go in training sequences of 512 to 8192 tokens."""
-    return packing.pack(token_counts(_table(spark, data_dir, "documents"), vocabulary(tokenizer)))
+    return packing.pack_documents(_table(spark, data_dir, "documents"), vocabulary(tokenizer))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from meterwise.llm.words import slices
 
 #: Word pieces whose ids are remembered in each Python process (about 200 bytes each).
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: New pieces that are encoded as one text.
 TOGETHER = 500
 #: A full stop or comma that may be one token with what stands beside it.

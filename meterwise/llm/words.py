@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 WHITESPACE = b" \t\n\x0b\x0c\r"
 SHINGLE_WORDS = 5
 #: Text bytes hashed at a time; a longer text is hashed alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _random = np.random.default_rng(20240229)
 _IS_SPACE = np.zeros(256, bool)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.calendar import expected_slots, local_date, local_midnight, local_noon
@@ -210,17 +210,18 @@ def remaining_cost_tou(
     """Remaining cost for half-hourly tariffs: mean kWh spread over forecast and tiled slots.
 
     variable = sum over the region's slots in ``[as_of, end of period)`` of
-    (mean kWh / 48) x rate. Slot sums are computed once per (region, period end),
+    (mean kWh / 48) x rate. Forecasts are tiled up to each period end, and slot sums computed, once per (region, period end),
     not per meter. Returns ``(rows, failures)``.
     """
     base = _projection_base(meters.filter(F.col("tariff_type") == "agile"), means, rates, as_of)
     slots = slot_prices(forecast, as_of)
-    targets = base.groupBy("region").agg(F.max("period_end").alias("target_end"))
-    tiled = tile(slots, targets).select("region", "period_from", "rate")
-    every = slots.select("region", "period_from", "rate").unionByName(tiled)
-    ends = base.select("region", "_end").distinct()
+    ends = base.select("region", "period_end", "_end").distinct()
+    ends = ends.withColumn("_tiling", F.concat_ws("|", "region", "period_end"))
+    own = slots.join(ends.select("region", "_tiling"), "region").drop("region").withColumnRenamed("_tiling", "region")
+    tiled = tile(own, ends.select(F.col("_tiling").alias("region"), F.col("period_end").alias("target_end")))
+    every = own.select("region", "period_from", "rate").unionByName(tiled.select("region", "period_from", "rate"))
     sums = (
-        ends.join(every, "region", "inner")
+        ends.join(every.withColumnRenamed("region", "_tiling"), "_tiling", "inner")
         .filter((F.col("period_from") >= as_of) & (F.col("period_from") < F.col("_end")))
         .groupBy("region", "_end")
         .agg(F.count(F.lit(1)).alias("slots"), F.sum("rate").alias("_rate_sum"))
@@ -309,13 +310,12 @@ def billing_forecast(
 
 def latest_forecast(history: DataFrame) -> DataFrame:
     """Newest forecast row per account with the share of the projected total spent so far."""
-    best = history.groupBy("account_id").agg(F.max_by(F.struct(*history.columns), "computed_at").alias("_f"))
-    out = best.select("_f.*")
+    order = ["computed_at", *[c for c in history.columns if c != "computed_at"]]
+    best = history.groupBy("account_id").agg(F.max(F.struct(*order)).alias("_f"))
+    out = best.select(*[F.col(f"_f.{c}") for c in history.columns])
     pct = F.when(
         F.col("projected_total_cost") != 0,
         F.round(F.col("actual_cost_to_date") / F.col("projected_total_cost") * 100, 1),
     )
     return out.withColumn("progress_pct", pct.cast("double"))
 
-
-__all__ = ["Window"]

@@ -99,7 +99,7 @@ class Warehouse:
         path = self.current_path(name)
         if path is None:
             return None
-        schema = schema or schemas.TABLES.get(name)
+        # Without a given schema every stored column is read, also those that no declaration has.
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
@@ -127,15 +127,17 @@ class Warehouse:
 
         Per key the row with the greatest ``order`` wins; with ``updates_win`` an
         update always replaces the stored row (``order`` then only ranks updates).
+        Stored columns that the updates lack stay; they are null in updated rows.
         ``base`` seeds a table that does not exist yet. Re-running with the same
         updates gives the same table.
         """
         stored = self.read(name)
         if stored is None:
             stored = base
-        cols = updates.columns
+        cols = list(updates.columns)
         upd = updates.withColumn("_seq", F.lit(1))
         if stored is not None:
+            cols += [c for c in stored.columns if c not in cols] if self.exists(name) else []
             old = stored.select(*[c for c in cols if c in stored.columns]).withColumn("_seq", F.lit(0))
             combined = upd.unionByName(old, allowMissingColumns=True)
         else:
@@ -167,7 +169,7 @@ class Warehouse:
     # -- job log ---------------------------------------------------------------
     def record_job(self, job_name: str, status: str, error: str | None = None, account_id: str | None = None) -> None:
         """Append one outcome row (success, failure or skipped) to the job log."""
-        row = [(time.time_ns() // 1000, job_name, status, (error or None) and error[:1000], account_id)]
+        row = [(time.time_ns() // 1000, job_name, status, error or None, account_id)]
         df = self.spark.createDataFrame(
             row, "id long, job_name string, status string, error_message string, account_id string"
         ).withColumn("ran_at", F.current_timestamp())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterwise.operators import billing as ops
 from meterwise.plans.common import DEFAULT_AS_OF, regions, ts
@@ -54,5 +55,5 @@ def billing_cost_forecast_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT
 
 
 def billing_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Latest billing-period cost so far and projected total per account, with % spent."""
-    return ops.latest_forecast(billing_cost_forecast_rows(spark, data_dir, as_of))
+    """Latest stored billing-period cost so far and projected total per account, with % spent."""
+    return ops.latest_forecast(Tables(spark, data_dir).cost_forecast.filter(F.col("computed_at") <= ts(as_of)))

@@ -16,7 +16,7 @@ from meterwise.functions.energy import est_kwh, reading_id, unit_of
 from meterwise.operators import billing as billing_ops
 from meterwise.operators.forecast import stored_forecast
 from meterwise.operators.readings import by_meter, latest_delivery
-from meterwise.operators.store import Warehouse
+from meterwise.operators.store import Warehouse, keep_latest
 from meterwise.plans.common import DEFAULT_AS_OF, readings, regions, ts
 from meterwise.plans.rates import pair_standing_charges
 from meterwise.sources.pages import latest_page_readings, parse_pages
@@ -43,6 +43,7 @@ def reading_rejects(consumption: DataFrame) -> DataFrame:
             ~F.coalesce(F.col("period_to") == F.col("period_from") + F.expr("INTERVAL 30 MINUTES"), F.lit(False)),
             F.lit("not a half-hour"),
         )
+        .when(est_kwh("energy", "raw_value") >= 1000, F.lit("value too large"))
     )
     return consumption.withColumn("reason", reason)
 
@@ -128,9 +129,8 @@ def _summary_table(wh: Warehouse, t: Tables) -> DataFrame:
 
 
 def _upsert_summary(wh: Warehouse, t: Tables, rows: DataFrame) -> None:
-    typed = rows.withColumn("total_kwh", F.col("total_kwh").cast("decimal(8,5)"))
     wh.merge(
-        "daily_consumption_summary", typed.select("account_id", "mpxn", "energy", "date", "total_kwh"),
+        "daily_consumption_summary", rows.select("account_id", "mpxn", "energy", "date", "total_kwh"),
         ("mpxn", "date"), updates_win=True, base=t.daily_consumption_summary,
     )
 
@@ -157,9 +157,8 @@ def summary_backfill(
     wh = _wh(spark, warehouse)
     t = Tables(spark, data_dir)
     a = ts(as_of)
-    done = t.job_run.filter(
-        (F.col("job_name") == "summary_backfill") & (F.col("status") == "success") & (F.col("ran_at") <= a)
-    ).limit(1).count() > 0
+    succeeded = (F.col("job_name") == "summary_backfill") & (F.col("status") == "success")
+    done = not (t.job_run.filter(succeeded & (F.col("ran_at") <= a)).isEmpty() and wh.job_log().filter(succeeded).isEmpty())
     empty = spark.createDataFrame([], "mpxn string, date date, account_id string, energy string, total_kwh decimal(18,5)")
     if done:
         wh.record_job("summary_backfill", "skipped")
@@ -295,7 +294,8 @@ def sync_rates(wh: Warehouse, t: Tables) -> DataFrame:
     paired, unmatched, rejected = pair_standing_charges(t.tariff_charges)
     wh.quarantine("rate_pairing", "tariff_charges", rejected, ("tariff_code", "fetched_at", "position"))
     wh.append("rate_pairing_audit", unmatched.withColumn("reason", F.lit("no covering standing charge")))
-    stored = paired.select("id", "product_code", "region", "valid_from", "valid_to", "unit_rate", "standing_charge")
+    newest = keep_latest(paired, ("id",), ("fetched_at",))
+    stored = newest.select("id", "product_code", "region", "valid_from", "valid_to", "unit_rate", "standing_charge")
     wh.merge("product_rate", stored, ("id",), updates_win=True, base=t.product_rate)
     return paired
 
@@ -366,8 +366,10 @@ def billing_cost_forecast(
     t = Tables(spark, data_dir)
 
     def body() -> DataFrame:
+        # What earlier jobs of the warehouse have synced counts before the landed tables.
+        agreement, rates = (wh.read(n) or getattr(t, n) for n in ("agreement", "product_rate"))
         res = billing_ops.billing_forecast(
-            t.consumption, t.agreement, t.product_rate, regions(t), t.billing_options, t.agile_forecast, ts(as_of)
+            t.consumption, agreement, rates, regions(t), t.billing_options, t.agile_forecast, ts(as_of)
         )
         wh.quarantine("cost_forecast", "billing_options", res.window_quarantine, ("account_id",))
         wh.quarantine("cost_forecast", "accounts", res.failures, ("account_id",))

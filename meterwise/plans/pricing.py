@@ -113,7 +113,8 @@ def tariff_comparison(
     t = Tables(spark, data_dir)
     where = (F.col("period_from") >= ts(range_from)) & (F.col("period_from") < ts(range_to))
     rd = readings(t, ("E",), where).select("mpxn", "account_id", "period_from", "raw_value")
-    per_meter = rd.groupBy("mpxn", "account_id").agg(F.count(F.lit(1)).alias("_readings"))
+    # A meter whose readings name several accounts belongs to one of them.
+    per_meter = rd.groupBy("mpxn").agg(F.max("account_id").alias("account_id"), F.count(F.lit(1)).alias("_readings"))
     meter_products = per_meter.join(comparison_candidates(t), "account_id", "inner").select(
         "mpxn", "account_id", "product_code", "region", "_readings"
     )

@@ -1,8 +1,9 @@
 -- Resume point per meter: latest landed end, else earliest contract start.
 WITH landed AS (
-  SELECT mpxn, min(period_from) AS first_from, max(period_to) AS last_to, count(DISTINCT period_from) AS slots,
-         max(account_id) AS acc
-  FROM consumption WHERE energy IN ('E', 'G') AND raw_value IS NOT NULL GROUP BY mpxn
+  SELECT mpxn, min(period_from) FILTER (valid) AS first_from, max(period_to) FILTER (valid) AS last_to,
+         count(DISTINCT period_from) FILTER (valid) AS slots, max(account_id) AS acc
+  FROM (SELECT *, coalesce(energy IN ('E', 'G') AND raw_value IS NOT NULL, false) AS valid FROM consumption)
+  GROUP BY mpxn
 ), c AS (
   SELECT mpxn, min(valid_from) AS contract_start, max(account_id) AS acc FROM agreement GROUP BY mpxn
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.functions.calendar import expected_slots, local_date
+from meterwise.functions.calendar import local_date
 from meterwise.operators.readings import by_meter, daily_totals, valid_readings
 from meterwise.operators.temporal import broadcast_if_small
 from meterwise.plans.common import readings, regions
@@ -64,14 +64,17 @@ def settlement_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume point per meter: the latest landed end, else the earliest contract start."""
     t = Tables(spark, data_dir)
-    landed = t.consumption.filter(F.col("energy").isin("E", "G") & F.col("raw_value").isNotNull())
-    per_slot = by_meter(landed).groupBy("mpxn", "period_from").agg(
-        F.max("period_to").alias("_to"), F.max("account_id").alias("_acc")
+    # Meters whose rows are all invalid are listed too, so the rule is applied inside the aggregates.
+    valid = F.coalesce(F.col("energy").isin("E", "G") & F.col("raw_value").isNotNull(), F.lit(False))
+    per_slot = by_meter(t.consumption.withColumn("_valid", valid)).groupBy("mpxn", "period_from").agg(
+        F.max(F.when(F.col("_valid"), F.col("period_to"))).alias("_to"),
+        F.max("account_id").alias("_acc"),
+        F.max("_valid").alias("_valid"),
     )
     per_meter = per_slot.groupBy("mpxn").agg(
-        F.min("period_from").alias("first_from"),
+        F.min(F.when(F.col("_valid"), F.col("period_from"))).alias("first_from"),
         F.max("_to").alias("last_to"),
-        F.count(F.lit(1)).alias("slots"),
+        F.count(F.when(F.col("_valid"), 1)).alias("slots"),
         F.max("_acc").alias("_landed_account"),
     )
     contracts = t.agreement.groupBy("mpxn").agg(
@@ -180,6 +183,3 @@ def approx_daily_kwh_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         F.col("_q")[1].cast("double").alias("p90"),
         F.col("_q")[2].cast("double").alias("p99"),
     )
-
-
-__all__ = ["expected_slots"]

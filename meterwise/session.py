@@ -31,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a shared file system; it is read from the
-    session. Only when it is unset (local runs, tests) a private folder is made.
+    session, and an unset one is an error there. Only a local session gets a private folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -39,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="meterwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

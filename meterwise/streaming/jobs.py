@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +16,11 @@ from meterwise.operators.store import Warehouse
 from meterwise.plans.jobs import READINGS_KEY, READING_ORDER, keyed_readings, reading_rejects
 from meterwise.sources.pages import latest_page_readings, parse_pages
 from meterwise.sources.tables import Tables
-from meterwise.streaming.runner import landed_stream, once_per_batch, run_until_drained
+from meterwise.streaming.runner import once_per_batch, run_until_drained, table_stream
 
 
 def _source(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    return landed_stream(spark, data_dir, schemas.TABLES[table], f"{table}.parquet", max_files)
+    return table_stream(spark, data_dir, table, schemas.TABLES[table], max_files)
 
 
 def _quarantine_once(wh: Warehouse, job: str, batch_id: int, rows: DataFrame, key) -> None:
@@ -31,7 +29,7 @@ def _quarantine_once(wh: Warehouse, job: str, batch_id: int, rows: DataFrame, ke
         F.lit(job).alias("job_name"), record_key.alias("record_key"), F.col("reason"),
         F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("detail"),
     )
-    once_per_batch(wh, f"quarantine_{job}", batch_id, lambda path: q.write.parquet(path))
+    once_per_batch(wh, f"quarantine_{job}", batch_id, lambda path: q.write.mode("overwrite").parquet(path))
 
 
 def read_quarantine(wh: Warehouse, job: str) -> DataFrame:
@@ -175,6 +173,3 @@ def forecast_stream_upsert(
             [], "region string, period_from timestamp, id string, period_to timestamp, "
                 "forecast_unit_rate decimal(9,6), source string, fetched_at timestamp")
     return out
-
-
-__all__ = ["os"]

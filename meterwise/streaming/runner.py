@@ -9,6 +9,16 @@ from pyspark.sql.types import StructType
 
 from meterwise.operators.store import Warehouse
 from meterwise.session import prepare
+from meterwise.sources.tables import table_path
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Stream of a landed table, whether it is one Parquet file or a folder of them."""
+    path = table_path(data_dir, name)
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory():
+        return landed_stream(spark, path, schema, max_files=max_files)
+    return landed_stream(spark, data_dir, schema, where.getName(), max_files)
 
 
 def landed_stream(
@@ -49,7 +59,10 @@ def run_until_drained(
 
 
 def once_per_batch(warehouse: Warehouse, name: str, batch_id: int, write: Callable[[str], None]) -> None:
-    """Write a per-batch output exactly once: a replayed batch finds it committed and skips it."""
+    """Write a per-batch output exactly once: a replayed batch finds it committed and skips it.
+
+    ``write`` must replace what a stopped run may have left of the same batch.
+    """
     path = f"{warehouse.root}/{name}/batch={batch_id}"
     p, fs = warehouse._fs(f"{path}/_SUCCESS")
     if fs.exists(p):

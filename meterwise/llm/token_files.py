@@ -25,6 +25,8 @@ BLOCK = 128
 PERCENTILE = 0.9
 #: A segment is closed when it has this many ids.
 SEGMENT_IDS = 1 << 20
+#: Word pieces whose ids a process remembers while it writes: more memory, less time.
+REMEMBERED = 1_000_000
 
 SEGMENTS = (
     "part int, place int, doc_ids array<long>, doc_sizes array<long>, n_ids long, least binary, widths binary, "
@@ -92,7 +94,7 @@ def unpack_blocks(parts: dict[str, bytes], n_ids: int) -> np.ndarray:
 
 def _segments(tokenizer: str, end_id: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, place = encoder_for(tokenizer), np.array([end_id], "<u4").tobytes(), 0
+        encoder, end, place = encoder_for(tokenizer, REMEMBERED), np.array([end_id], "<u4").tobytes(), 0
         part = TaskContext.get().partitionId()
         doc_ids: list[int | None] = []
         held: list[bytes] = []

@@ -48,7 +48,8 @@ class TextEncoder:
     count as ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses all cores
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -91,16 +92,16 @@ class TextEncoder:
         self.known.update(self._piece_ids(new))
         for i, words in pieces.items():
             out[i] = b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > REMEMBERED:  # full: words that came first are mostly the frequent ones
+        if len(self.known) > self.remembered:  # full: words that came first are mostly the frequent ones
             for piece in new:
                 del self.known[piece]
         return out
 
 
 @cache
-def encoder_for(path: str) -> TextEncoder:
+def encoder_for(path: str, remembered: int = REMEMBERED) -> TextEncoder:
     """The encoder of this process for a vocabulary file; later tasks profit from what it remembers."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
 
 
 def token_counts(docs: DataFrame, tokenizer: str, added: int = 1) -> DataFrame:

@@ -7,6 +7,7 @@ of a ``failures`` output with a reason, so one bad account never fails the rest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,7 +55,7 @@ def billing_window(billing_options: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def elapsed_daily_costs(
     consumption: DataFrame, agreements: DataFrame, rates: DataFrame, regions: DataFrame,
-    windows: DataFrame, as_of: Column,
+    windows: DataFrame, as_of: Column, by: Sequence[str] = (),
 ) -> DataFrame:
     """Priced electricity days of each account's billing period before ``as_of``.
 
@@ -62,15 +63,23 @@ def elapsed_daily_costs(
     containment (agreement, then rate of the product in the account's region).
     A day is kept when its priced rows equal its half-hours, or it is the local
     day of ``as_of``. day_cost_gbp = (sum kWh x rate + max(0, max standing)) / 100.
+    An account may have several windows: ``by`` then names ``period_start`` and
+    ``period_end``, which the result also has, and ``as_of`` may depend on them.
     """
-    rd = deduplicated_readings(consumption.filter(F.col("period_from") < as_of), ("E",))
+    # Two instants bound the scan, so it reads no readings outside all the windows.
+    first, last = windows.agg(
+        F.unix_micros(F.min(local_midnight("period_start"))), F.unix_micros(F.max(as_of))
+    ).first()
+    earliest, latest = (F.timestamp_micros(F.lit(v).cast("long")) for v in (first, last))
+    inside = (F.col("period_from") >= earliest) & (F.col("period_from") < latest)
+    rd = deduplicated_readings(consumption.filter(inside), ("E",))
     agr = agreements.join(broadcast_if_small(windows), "account_id", "inner")
-    ra = with_agreement(rd, agr, regions, extra=("period_start",))
-    ra = ra.filter(F.col("period_from") >= local_midnight("period_start"))
+    ra = with_agreement(rd, agr, regions, extra=("period_start", "period_end"))
+    ra = ra.filter((F.col("period_from") >= local_midnight("period_start")) & (F.col("period_from") < as_of))
     priced = with_rate(ra, rates, "containment")
     daily = (
         priced.withColumn("date", local_date("period_from"))
-        .groupBy("mpxn", "date")
+        .groupBy("mpxn", "date", *by)
         .agg(
             F.max("account_id").alias("account_id"),
             F.count(F.lit(1)).alias("_n"),
@@ -82,7 +91,7 @@ def elapsed_daily_costs(
     keep = (F.col("_n") == expected_slots("date")) | (F.col("date") == local_date(as_of))
     return daily.filter(keep).select(
         "mpxn", "date", "account_id", "total_kwh",
-        ((F.col("_var") + F.col("_stand")) / 100).cast(DAY_COST).alias("day_cost_gbp"),
+        ((F.col("_var") + F.col("_stand")) / 100).cast(DAY_COST).alias("day_cost_gbp"), *by,
     )
 
 
@@ -102,40 +111,42 @@ def billing_meters(agreements: DataFrame, windows: DataFrame, regions: DataFrame
     return meters, failures
 
 
-def gap_fill_days(meters: DataFrame, elapsed: DataFrame, rates: DataFrame, as_of: Column):
+def gap_fill_days(meters: DataFrame, elapsed: DataFrame, rates: DataFrame, as_of: Column, by: Sequence[str] = ()):
     """Billing days before ``as_of`` with no priced row, charged the standing charge at local noon.
 
     The rate is that of the meter's current product and region in force at local
-    noon of the day (latest start wins). Returns ``(filled, failures)``.
+    noon of the day (latest start wins). ``by`` as in ``elapsed_daily_costs``.
+    Returns ``(filled, failures)``.
     """
+    day = ["mpxn", "date", *by]
     last_day = local_date(as_of - F.expr("INTERVAL 1 MICROSECOND"))
     days = meters.select(
-        "mpxn", "account_id", "product_code", "region",
+        "mpxn", "account_id", "product_code", "region", *by,
         F.explode(
             F.when(last_day >= F.col("period_start"), F.sequence("period_start", last_day)).otherwise(
                 F.array().cast("array<date>")
             )
         ).alias("date"),
     )
-    missing = days.join(elapsed.select("mpxn", "date"), ["mpxn", "date"], "left_anti").withColumn(
+    missing = days.join(elapsed.select(*day), day, "left_anti").withColumn(
         "_noon", local_noon("date")
     )
     hits = interval_join(
         missing, rates_for_join(rates), ["product_code", "region"], "_noon", "rate_from", "rate_to",
         bucket_seconds=RATE_BUCKET_SECONDS,
     )
-    best = hits.groupBy("mpxn", "date").agg(
+    best = hits.groupBy(*day).agg(
         F.max_by("standing_charge", F.struct("rate_from", "rate_id")).alias("_stand")
     )
-    filled = missing.join(best, ["mpxn", "date"], "inner").select(
+    filled = missing.join(best, day, "inner").select(
         "mpxn", "date", "account_id",
         F.lit(0).cast("decimal(18,5)").alias("total_kwh"),
         (F.col("_stand") / 100).cast(DAY_COST).alias("day_cost_gbp"),
-        F.lit(True).alias("is_gap_filled"),
+        F.lit(True).alias("is_gap_filled"), *by,
     )
-    failures = missing.join(best, ["mpxn", "date"], "left_anti").select(
-        "mpxn", "account_id", F.lit("no rate for filled day").alias("reason")
-    ).dropDuplicates(["mpxn"])
+    failures = missing.join(best, day, "left_anti").select(
+        "mpxn", "account_id", F.lit("no rate for filled day").alias("reason"), *by
+    ).dropDuplicates(["mpxn", *by])
     return filled, failures
 
 

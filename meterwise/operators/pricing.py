@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.operators.temporal import asof_join, broadcast_if_small, in_force_at, interval_join
+from meterwise.operators.temporal import asof_join, best_range, broadcast_if_small, in_force_at, interval_join
 
 # Rate windows are bucketed by hour (half-hourly prices) or by day (daily prices).
 RATE_BUCKET_SECONDS = (3600, 86400)
@@ -97,6 +97,27 @@ def priced_readings(
     return with_rate(with_agreement(readings, agreements, regions), rates, method)
 
 
+def priced_once(points: DataFrame, agreements: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each point priced by one agreement and one rate, or by none.
+
+    ``points`` has ``mpxn``, ``period_from``, ``region`` and any further columns;
+    all of them are kept. Of the agreements containing the point, then of that
+    agreement's rates, the latest start wins, then the smallest id. Points
+    without an agreement or a rate stay, with nulls in its columns.
+    """
+    agr = agreements_for_join(agreements, ("tariff_code",))
+    columns = points.columns
+    supplied = best_range(
+        interval_join(points, agr, ["mpxn"], "period_from", "agr_from", "agr_to", how="left"),
+        columns, ("agreement_id", "product_code", "tariff_code"), "agr_from", "agreement_id",
+    )
+    hits = interval_join(
+        supplied, rates_for_join(rates), ["product_code", "region"], "period_from", "rate_from", "rate_to",
+        bucket_seconds=RATE_BUCKET_SECONDS, how="left",
+    )
+    return best_range(hits, supplied.columns, ("rate_id", "unit_rate", "standing_charge"), "rate_from", "rate_id")
+
+
 def rate_at(meters: DataFrame, rates: DataFrame, as_of) -> DataFrame:
     """Per meter row (product_code, region), the rate in force at ``as_of``.
 

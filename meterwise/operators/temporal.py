@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # Largest estimated size of a side broadcast to every task.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Long ranges are copied under this many keys, so the points of one busy key spread over as many tasks.
+LONG_RANGE_KEYS = 16
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of a DataFrame's optimised plan (no job is run)."""
@@ -54,8 +57,9 @@ def interval_join(
     bucket_seconds: int | Sequence[int] | None = None,
     max_buckets: int = 2,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of each point to every range with equal ``on`` keys and ``start <= ts < end``.
+    """Join each point to every range with equal ``on`` keys and ``start <= ts < end``.
 
     Without ``bucket_seconds`` the join is an equi-join on ``on`` with the range as
     a residual condition; use it when few ranges share a key (agreements of one
@@ -63,14 +67,19 @@ def interval_join(
     range goes to the smallest size whose buckets it spans at most
     ``max_buckets`` of; it is copied into each bucket it covers and joined on
     ``on`` + bucket, so a point only meets ranges near it in time. Longer or
-    open-ended ranges (few per key) are joined on ``on`` alone. Every range is
-    in exactly one part, so the union of the parts is the full answer.
+    open-ended ranges (few per key) are copied under ``LONG_RANGE_KEYS`` keys, of
+    which a point probes the one of its hour. Every range is in exactly one
+    part, so the union of the parts is the full answer.
+
+    ``how="left"`` also keeps points without a range; with bucket sizes such
+    rows with null range columns come once per probe, also beside matches, and
+    the caller keeps the best row of each point (``best_range``).
     Column names other than ``on`` must not collide between the two sides.
     """
     on = list(on)
     if bucket_seconds is None:
         side = broadcast_if_small(ranges, broadcast_limit)
-        return points.join(side, on, "inner").filter(_contains(ts, start, end))
+        return _containment_join(points, side, on, ts, start, end, how)
 
     sizes = sorted({int(bucket_seconds)} if isinstance(bucket_seconds, int) else {int(b) for b in bucket_seconds})
     levels = len(sizes)
@@ -87,15 +96,37 @@ def interval_join(
         tagged.append(remaining.filter(fits).withColumn("_bucket", F.explode(keys)))
         remaining = remaining.filter(~F.coalesce(fits, F.lit(False)))
         point_keys.append(_bucket_of(F.col(ts), micros) * levels + level)
-    tagged.append(remaining.withColumn("_bucket", F.lit(-1).cast("long")))
-    point_keys.append(F.lit(-1).cast("long"))
+    spread = F.sequence(F.lit(0), F.lit(LONG_RANGE_KEYS - 1))
+    tagged.append(remaining.withColumn("_bucket", F.explode(F.transform(spread, lambda k: (-1 - k).cast("long")))))
+    point_keys.append(-1 - F.pmod(_bucket_of(F.col(ts), 3_600_000_000), F.lit(LONG_RANGE_KEYS)))
     side = tagged[0]
     for part in tagged[1:]:
         side = side.unionByName(part)
-    side = broadcast_if_small(side, broadcast_limit, factor=max_buckets * (levels + 1))
+    side = broadcast_if_small(side, broadcast_limit, factor=max(max_buckets, LONG_RANGE_KEYS))
     # Each point probes one bucket per level plus the long-range key: one join, points read once.
     probes = points.withColumn("_bucket", F.explode(F.array(*point_keys)))
-    return probes.join(side, on + ["_bucket"], "inner").filter(_contains(ts, start, end)).drop("_bucket")
+    return _containment_join(probes, side, on + ["_bucket"], ts, start, end, how).drop("_bucket")
+
+
+def _containment_join(points: DataFrame, ranges: DataFrame, on: Sequence[str], ts: str, start: str, end: str, how: str) -> DataFrame:
+    if how == "inner":
+        return points.join(ranges, list(on), "inner").filter(_contains(ts, start, end))
+    side = ranges.withColumnsRenamed({k: f"_range_{k}" for k in on})
+    match = _contains(ts, start, end)
+    for k in on:
+        match = match & (F.col(k) == F.col(f"_range_{k}"))
+    return points.join(side, match, how).drop(*[f"_range_{k}" for k in on])
+
+
+def best_range(joined: DataFrame, points: Sequence[str], ranges: Sequence[str], start: str, tie: str) -> DataFrame:
+    """One row per point of a left ``interval_join``: the latest-starting range, then the smallest ``tie``.
+
+    ``points`` names the columns that identify and describe a point, ``ranges``
+    those of the range to keep; they are null for points without a range.
+    """
+    rank = F.struct(F.col(start).isNull(), -F.unix_micros(start), F.col(tie))
+    best = joined.groupBy(*points).agg(F.min_by(F.struct(*ranges), rank).alias("_best"))
+    return best.select(*points, *[F.col(f"_best.{c}").alias(c) for c in ranges])
 
 
 def asof_ranges(

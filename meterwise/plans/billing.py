@@ -26,7 +26,9 @@ def billing_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elapsed_daily_costs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Priced electricity days of the current billing period before ``as_of``."""
-    return run(spark, data_dir, as_of).elapsed
+    t = Tables(spark, data_dir)
+    windows, _ = ops.billing_window(t.billing_options)
+    return ops.elapsed_daily_costs(t.consumption, t.agreement, t.product_rate, regions(t), windows, ts(as_of))
 
 
 def gap_fill_days(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

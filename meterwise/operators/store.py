@@ -1,10 +1,14 @@
 """Keyed Parquet tables with idempotent upserts, append-only logs and a job log.
 
 No table format with MERGE is assumed. A table is a folder of immutable
-versions plus small pointer files naming the live one: an upsert or a
-rewrite writes a complete new version (staged, never reading and overwriting
-the same files in one plan) and then moves the pointer. Readers always see a
-whole version. Old versions are left in place for the operator to expire.
+Parquet folders plus small pointer files naming the live ones; a write adds
+folders and then a new pointer, so readers always see a whole version.
+
+Large tables are kept by day: one folder per UTC date of a key column. An
+upsert then reads and writes only the days that its rows fall on, and
+retention drops whole days without touching any data. Small tables are
+written as a whole. Folders that no longer count are left for the operator to
+expire; ``unused_folders`` lists them.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 import time
 import traceback
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +35,12 @@ def keep_latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return out.select(*key, *[F.col(f"_w.{c}").alias(c) for c in list(order) + rest])
 
 
+def _day_of(folder: str) -> str | None:
+    """Date of a folder of a table kept by day, else None."""
+    last = folder.rstrip("/").rsplit("/", 1)[-1]
+    return last[len("day="):] if last.startswith("day=") else None
+
+
 class Warehouse:
     """A folder of keyed tables, logs and quarantines owned by the jobs."""
 
@@ -57,7 +67,7 @@ class Warehouse:
         stream = fs.open(p)
         try:
             reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream))
-            return reader.readLine()
+            return "\n".join(reader.lines().toArray())
         finally:
             stream.close()
 
@@ -75,12 +85,17 @@ class Warehouse:
     def _pointer_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_versions"
 
-    def _set_current(self, name: str, path: str) -> None:
+    def _set_current(self, name: str, folders: Sequence[str]) -> None:
         # Pointers are never rewritten: each version adds a newer, sortable name.
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        self._write_text(f"{self._pointer_dir(name)}/{stamp}", path)
+        self._write_text(f"{self._pointer_dir(name)}/{stamp}", "\n".join(folders))
 
-    def current_path(self, name: str) -> str | None:
+    def _folders_in(self, path: str) -> list[str]:
+        p, fs = self._fs(path)
+        return [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+
+    def current_folders(self, name: str) -> list[str] | None:
+        """The live folders of a table, oldest write first; None when it does not exist."""
         p, fs = self._fs(self._pointer_dir(name))
         if not fs.exists(p):
             return None
@@ -89,29 +104,68 @@ class Warehouse:
         )
         if not names:
             return None
-        return self._read_text(f"{self._pointer_dir(name)}/{names[-1]}")
+        return self._read_text(f"{self._pointer_dir(name)}/{names[-1]}").splitlines()
+
+    def unused_folders(self, name: str) -> list[str]:
+        """Folders of earlier versions that the live one does not read, for the operator to remove."""
+        def inside(folder: str) -> str:
+            return folder.rsplit(f"/{name}/", 1)[-1]
+
+        live = {inside(f) for f in self.current_folders(name) or []}
+        written = [f for f in self._folders_in(f"{self.root}/{name}") if not inside(f).startswith("_")]
+        whole = [f for f in written if not inside(f).startswith("load=")]
+        by_day = [d for f in written if f not in whole for d in self._folders_in(f)]
+        return [f for f in whole + by_day if inside(f) not in live]
 
     # -- tables ------------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return self.current_folders(name) is not None
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        path = self.current_path(name)
-        if path is None:
+    def read(self, name: str, schema: StructType | None = None, days: Collection[str] | None = None) -> DataFrame | None:
+        """The live version of a table, or only the given ``days`` of a table kept by day."""
+        folders = self.current_folders(name)
+        if folders is None:
             return None
-        # Without a given schema every stored column is read, also those that no declaration has.
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(path)
-
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and return it as read back."""
-        path = f"{self.root}/{name}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._set_current(name, path)
-        return self.spark.read.parquet(path)
+        # Columns are only ever added, so the newest folder has every stored column.
+        columns = schema if schema is not None else self.spark.read.parquet(folders[-1]).schema
+        reader = self.spark.read.schema(columns)
+        if _day_of(folders[0]) is None:
+            return reader.parquet(*folders)
+        wanted = folders if days is None else [f for f in folders if _day_of(f) in days]
+        if not wanted:
+            return self.spark.createDataFrame([], columns)
+        return reader.option("basePath", f"{self.root}/{name}").parquet(*wanted).select(*columns.names)
+
+    def replace(self, name: str, df: DataFrame, day: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        """Write ``df`` as the new version of table ``name`` and return it as read back.
+
+        With ``day`` (a timestamp or date column) the table is kept by day, and
+        the folders in ``keep`` stay part of it.
+        """
+        stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        if day is None:
+            path = f"{self.root}/{name}/v-{stamp}"
+            df.write.mode("errorifexists").parquet(path)
+            self._set_current(name, [path])
+        else:
+            path = f"{self.root}/{name}/load=v{stamp}"
+            # Rebalancing gathers a day in few files and splits a large day over several tasks.
+            dated = df.withColumn("day", F.to_date(day)).hint("rebalance", "day")
+            dated.write.mode("errorifexists").partitionBy("day").parquet(path)
+            folders = [*keep, *self._folders_in(path)]
+            if not folders:  # an empty table still needs a folder that has its columns
+                return self.replace(name, df.limit(0))
+            self._set_current(name, folders)
+        return self.read(name)
+
+    def drop_days(self, name: str, before: str) -> None:
+        """Take all days before the date ``before`` out of a table kept by day; no data is rewritten."""
+        folders = self.current_folders(name) or []
+        kept = [f for f in folders if _day_of(f) is None or _day_of(f) >= before]
+        if not kept and folders:
+            self.replace(name, self.read(name).limit(0))
+        elif len(kept) < len(folders):
+            self._set_current(name, kept)
 
     def merge(
         self,
@@ -121,7 +175,7 @@ class Warehouse:
         order: Sequence[str] = (),
         updates_win: bool = False,
         base: DataFrame | None = None,
-        partition_by: Sequence[str] = (),
+        day: str | None = None,
     ) -> DataFrame:
         """Upsert ``updates`` into table ``name`` keyed by ``key``.
 
@@ -129,28 +183,37 @@ class Warehouse:
         update always replaces the stored row (``order`` then only ranks updates).
         Stored columns that the updates lack stay; they are null in updated rows.
         ``base`` seeds a table that does not exist yet. Re-running with the same
-        updates gives the same table.
+        updates gives the same table. ``day`` names the key column by whose date
+        the table is kept; only days with updates are then read and written.
         """
-        stored = self.read(name)
-        if stored is None:
-            stored = base
+        folders = self.current_folders(name)
+        keep: list[str] = []
+        if folders and day is not None and _day_of(folders[0]) is not None:
+            # One value per calendar day at most.
+            touched = {str(r[0]) for r in updates.select(F.to_date(day)).distinct().collect()}
+            if not touched:
+                return self.read(name)
+            stored = self.read(name, days=touched)
+            keep = [f for f in folders if _day_of(f) not in touched]
+        else:
+            stored = self.read(name) if folders else base
         cols = list(updates.columns)
         upd = updates.withColumn("_seq", F.lit(1))
         if stored is not None:
-            cols += [c for c in stored.columns if c not in cols] if self.exists(name) else []
+            cols += [c for c in stored.columns if c not in cols] if folders else []
             old = stored.select(*[c for c in cols if c in stored.columns]).withColumn("_seq", F.lit(0))
             combined = upd.unionByName(old, allowMissingColumns=True)
         else:
             combined = upd
         ranking = ["_seq", *order] if updates_win else [*order, "_seq"]
         merged = keep_latest(combined, key, ranking).select(*cols)
-        return self.replace(name, merged, partition_by)
+        return self.replace(name, merged, day, keep)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a log table (job log, quarantine, forecast history)."""
         df.write.mode("append").parquet(f"{self.root}/{name}/data")
         if not self.exists(name):
-            self._set_current(name, f"{self.root}/{name}/data")
+            self._set_current(name, [f"{self.root}/{name}/data"])
 
     def quarantine(self, job_name: str, source: str, rows: DataFrame, key: Sequence[str], reason: str = "reason") -> None:
         """Append rejected rows with their key, reason and full content as JSON."""

@@ -15,9 +15,9 @@ from meterwise.functions.calendar import local_date
 from meterwise.functions.energy import est_kwh, reading_id, unit_of
 from meterwise.operators import billing as billing_ops
 from meterwise.operators.forecast import stored_forecast
-from meterwise.operators.readings import by_meter, latest_delivery
+from meterwise.operators.readings import by_meter, deduplicated_readings, latest_delivery, valid_readings, with_kwh
 from meterwise.operators.store import Warehouse, keep_latest
-from meterwise.plans.common import DEFAULT_AS_OF, readings, regions, ts
+from meterwise.plans.common import DEFAULT_AS_OF, regions, ts
 from meterwise.plans.rates import pair_standing_charges
 from meterwise.sources.pages import latest_page_readings, parse_pages
 from meterwise.sources.payloads import TARIFF_MAPS, parse_agreements, product_detail
@@ -66,7 +66,7 @@ def ingest_readings(warehouse: Warehouse, landed: DataFrame, job_name: str = "re
     checked = reading_rejects(landed)
     warehouse.quarantine(job_name, "consumption", checked.filter(F.col("reason").isNotNull()), READINGS_KEY)
     rows = keyed_readings(checked.filter(F.col("reason").isNull()).drop("reason"))
-    return warehouse.merge("readings", rows, READINGS_KEY, READING_ORDER)
+    return warehouse.merge("readings", rows, READINGS_KEY, READING_ORDER, day="period_from")
 
 
 def readings_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -76,6 +76,43 @@ def readings_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return wh.run_job("consumption_refresh", lambda: ingest_readings(wh, t.consumption))
 
 
+def consumption_backfill(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, retention_days: int = 45,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Fill and correct the stored readings of the retention window from re-fetched pages.
+
+    A fetched reading counts when its half-hour is missing, or when it is newer
+    than the stored one (or as new, with a larger value). Days without such a
+    reading are neither read again nor written. Bad pages and readings are
+    quarantined. A warehouse without readings ingests the landed ones first.
+    """
+    wh = _wh(spark, warehouse)
+    t = Tables(spark, data_dir)
+    since = F.date_trunc("day", ts(as_of) - F.make_interval(days=F.lit(retention_days)))
+
+    def body() -> DataFrame:
+        stored = wh.read("readings")
+        if stored is None:
+            stored = ingest_readings(wh, t.consumption)
+        pages, bad = parse_pages(t.reading_pages)
+        wh.quarantine("consumption_backfill", "reading_pages", bad, ("page_id", "result_index"))
+        fetched = latest_page_readings(pages).filter(F.col("period_from") >= since)
+        checked = reading_rejects(fetched.withColumnRenamed("fetched_at", "landed_at"))
+        wh.quarantine("consumption_backfill", "reading_pages", checked.filter(F.col("reason").isNotNull()), READINGS_KEY)
+        rows = keyed_readings(checked.filter(F.col("reason").isNull()).drop("reason", "page_id"))
+        known = stored.filter(F.col("period_from") >= since).select(
+            *READINGS_KEY, F.struct(*READING_ORDER).alias("_stored")
+        )
+        news = rows.join(known, list(READINGS_KEY), "left").filter(
+            F.col("_stored").isNull() | (F.struct(*READING_ORDER) > F.col("_stored"))
+        ).drop("_stored")
+        changes = wh.replace("consumption_backfill_changes", news)
+        return wh.merge("readings", changes, READINGS_KEY, updates_win=True, day="period_from")
+
+    return wh.run_job("consumption_backfill", body)
+
+
 def reading_pages_parse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Parse raw reading pages into UTC half-hour readings; unreadable pages and results are quarantined."""
     wh = _wh(spark, warehouse)
@@ -89,7 +126,7 @@ def schema_align(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     wh = _wh(spark, warehouse)
     src = Tables(spark, data_dir).read_raw("consumption")
     aligned = align_to(src, schemas.READINGS)
-    return wh.replace("consumption", aligned)
+    return wh.replace("consumption", aligned, day="period_from")
 
 
 def align_to(df: DataFrame, declared) -> DataFrame:
@@ -115,12 +152,17 @@ def summary_rows(rd: DataFrame) -> DataFrame:
 def refresh_rows(t: Tables, summary: DataFrame, as_of, window_days: int = 14) -> DataFrame:
     """Summary rows to write at ``as_of``: the trailing window always, older days only if missing."""
     a = ts(as_of)
-    days = summary_rows(readings(t, ("E", "G"), F.col("period_from") < a))
-    recent = days.filter(F.col("date") > F.date_sub(local_date(a), window_days))
-    missing = days.filter(F.col("date") <= F.date_sub(local_date(a), window_days)).join(
+    landed = t.consumption.select("account_id", "mpxn", "energy", "period_from", "raw_value", "landed_at").filter(
+        F.col("period_from") < a
+    ).withColumn("date", local_date("period_from"))
+    is_recent = F.col("date") > F.date_sub(local_date(a), window_days)
+    older = landed.filter(~is_recent)
+    # Few older days are missing: they are found first, so the rest of the history is not shuffled.
+    missing = valid_readings(older).select("mpxn", "date").distinct().join(
         summary.select("mpxn", "date"), ["mpxn", "date"], "left_anti"
     )
-    return recent.unionByName(missing)
+    wanted = landed.filter(is_recent).unionByName(older.join(missing, ["mpxn", "date"], "left_semi").select(*landed.columns))
+    return summary_rows(with_kwh(deduplicated_readings(wanted.drop("date"))))
 
 
 def _summary_table(wh: Warehouse, t: Tables) -> DataFrame:
@@ -131,7 +173,7 @@ def _summary_table(wh: Warehouse, t: Tables) -> DataFrame:
 def _upsert_summary(wh: Warehouse, t: Tables, rows: DataFrame) -> None:
     wh.merge(
         "daily_consumption_summary", rows.select("account_id", "mpxn", "energy", "date", "total_kwh"),
-        ("mpxn", "date"), updates_win=True, base=t.daily_consumption_summary,
+        ("mpxn", "date"), updates_win=True, base=t.daily_consumption_summary, day="date",
     )
 
 
@@ -186,33 +228,39 @@ def retention_prune(
 ) -> DataFrame:
     """Drop readings and closed rates older than the cutoff; report deleted and kept rows per table.
 
-    cutoff = midnight UTC of the UTC date of (as_of - retention_days). Open-ended
-    rates, agreements and daily summaries are never pruned.
+    cutoff = midnight UTC of the UTC date of (as_of - retention_days). Readings are
+    kept by day, so old ones go as whole days. Open-ended rates, agreements and
+    daily summaries are never pruned.
     """
     wh = _wh(spark, warehouse)
     t = Tables(spark, data_dir)
     cutoff = F.date_trunc("day", ts(as_of) - F.make_interval(days=F.lit(retention_days)))
 
     def body() -> DataFrame:
-        cons = wh.read("consumption") or t.consumption
+        stored = wh.read("consumption")
+        cons = stored if stored is not None else t.consumption
         rates = wh.read("product_rate") or t.product_rate
         old_reading = F.col("period_from") < cutoff
-        old_rate = F.col("valid_to").isNotNull() & (F.col("valid_to") < cutoff)
-        wh.replace("consumption", cons.filter(~F.coalesce(old_reading, F.lit(False))))
-        wh.replace("product_rate", rates.filter(~F.coalesce(old_rate, F.lit(False))))
+        old_rate = F.coalesce(F.col("valid_to") < cutoff, F.lit(False))
 
         def counts(df: DataFrame, name: str, old) -> DataFrame:
-            flag = F.coalesce(old, F.lit(False))
             return df.agg(
                 F.lit(name).alias("table_name"),
-                F.count(F.when(flag, 1)).alias("deleted_rows"),
-                F.count(F.when(~flag, 1)).alias("kept_rows"),
+                F.count(F.when(old, 1)).alias("deleted_rows"),
+                F.count(F.when(~old, 1)).alias("kept_rows"),
             )
 
-        return wh.replace(
+        report = wh.replace(
             "retention_report", counts(cons, "consumption", old_reading).unionByName(
                 counts(rates, "product_rate", old_rate))
         )
+        first_kept = str(spark.range(1).select(F.to_date(cutoff)).first()[0])
+        if stored is None:
+            wh.replace("consumption", cons.filter(~old_reading), day="period_from")
+        wh.drop_days("consumption", first_kept)
+        wh.drop_days("readings", first_kept)
+        wh.replace("product_rate", rates.filter(~old_rate))
+        return report
 
     return wh.run_job("retention", body)
 
@@ -352,7 +400,7 @@ def forecast_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     rows = stored_forecast(Tables(spark, data_dir).agile_forecast)
     return wh.run_job(
         "forecast_refresh",
-        lambda: wh.merge("agile_forecast", rows, ("region", "period_from"), ("fetched_at",)),
+        lambda: wh.merge("agile_forecast", rows, ("region", "period_from"), ("fetched_at",), day="period_from"),
     )
 
 

@@ -1,5 +1,6 @@
 """Upkeep jobs and streams on small tables that the tests build, with known answers."""
 
+import json
 import os
 import tempfile
 from datetime import date, datetime, timedelta
@@ -110,3 +111,57 @@ def test_the_job_log_keeps_the_whole_error(spark):
     wh = new_warehouse(spark)
     wh.record_job("any", "failure", "x" * 5000 + "cause")
     assert wh.job_log().first().error_message.endswith("cause")
+
+
+def files_of(wh, table):
+    return {f for f in wh.read(table).inputFiles()}
+
+
+def test_an_upsert_writes_only_the_days_it_touches(spark):
+    wh = new_warehouse(spark)
+    days = [reading("1", datetime(2026, 2, d), "1") for d in (1, 2, 3)]
+    jobs.readings_ingest(spark, folder(spark, consumption=days), wh)
+    before = files_of(wh, "readings")
+    got = jobs.readings_ingest(spark, folder(spark, consumption=[reading("2", datetime(2026, 2, 2), "5")]), wh)
+    assert sorted((r.mpxn, r.period_from.day) for r in got.collect()) == [("1", 1), ("1", 2), ("1", 3), ("2", 2)]
+    after = files_of(wh, "readings")
+    assert {f.split("day=")[1][:10] for f in before - after} == {"2026-02-02"} == {f.split("day=")[1][:10] for f in after - before}
+    assert [f.split("day=")[1] for f in wh.unused_folders("readings")] == ["2026-02-02"]
+
+
+def test_retention_drops_whole_days_without_writing(spark):
+    rows = [reading("1", datetime(2026, 2, d), "1") for d in (1, 2, 3)]
+    data, wh = folder(spark, consumption=rows, product_rate=[]), new_warehouse(spark)
+    jobs.schema_align(spark, data, wh)
+    before = files_of(wh, "consumption")
+    report = {r.table_name: (r.deleted_rows, r.kept_rows) for r in jobs.retention_prune(spark, data, "2026-02-05 12:00:00", 3, wh).collect()}
+    assert report == {"consumption": (1, 2), "product_rate": (0, 0)}
+    assert files_of(wh, "consumption") < before and wh.read("consumption").count() == 2
+    jobs.retention_prune(spark, data, "2026-06-05 12:00:00", 3, wh)
+    assert wh.read("consumption").count() == 0
+
+
+def page(page_id, fetched, *results):
+    """A made-up payload page of meter 1."""
+    body = json.dumps({"results": [
+        {"consumption": v, "interval_start": f"{start}Z", "interval_end": f"{end}Z"} for v, start, end in results
+    ]})
+    row = {"page_id": page_id, "account_id": "A1", "mpxn": "1", "energy": "E", "url": "u", "fetched_at": fetched, "body": body}
+    return tuple(row[f.name] for f in schemas.READING_PAGES)
+
+
+def test_backfill_fills_and_corrects_stored_readings(spark):
+    landed = [reading("1", datetime(2026, 2, d), "1") for d in (1, 2, 3)]
+    newer = page(1, datetime(2026, 3, 2), (2, "2026-02-02T00:00:00", "2026-02-02T00:30:00"),
+                 (3, "2026-02-02T00:30:00", "2026-02-02T01:00:00"), (-1, "2026-02-02T01:00:00", "2026-02-02T01:30:00"))
+    older = page(2, datetime(2026, 2, 20), (9, "2026-02-03T00:00:00", "2026-02-03T00:30:00"))
+    data, wh = folder(spark, consumption=landed, reading_pages=[newer, older]), new_warehouse(spark)
+    jobs.readings_ingest(spark, data, wh)
+    before = files_of(wh, "readings")
+    for _ in range(2):
+        got = jobs.consumption_backfill(spark, data, "2026-03-02 12:00:00", warehouse=wh)
+        values = {(r.period_from.day, r.period_from.minute): int(r.raw_value) for r in got.collect()}
+        assert values == {(1, 0): 1, (2, 0): 2, (2, 30): 3, (3, 0): 1}
+        written = files_of(wh, "readings")
+        assert {f.split("day=")[1][:10] for f in written - before} <= {"2026-02-02"}
+        before = written

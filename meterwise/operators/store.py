@@ -4,15 +4,16 @@ No table format with MERGE is assumed. A table is a folder of immutable
 Parquet folders plus small pointer files naming the live ones; a write adds
 folders and then a new pointer, so readers always see a whole version.
 
-Large tables are kept by day: one folder per UTC date of a key column. An
-upsert then reads and writes only the days that its rows fall on, and
-retention drops whole days without touching any data. Small tables are
-written as a whole. Folders that no longer count are left for the operator to
+Large tables are kept by date: one folder per day, week or month of a key
+column (UTC). An upsert then reads and writes only the folders that its rows
+fall into, and retention drops whole folders. Small tables are written as a
+whole. Folders that no longer count are left for the operator to
 expire; ``unused_folders`` lists them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import traceback
 import uuid
@@ -35,24 +36,32 @@ def keep_latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return out.select(*key, *[F.col(f"_w.{c}").alias(c) for c in list(order) + rest])
 
 
-def _day_of(folder: str) -> str | None:
-    """Date of a folder of a table kept by day, else None."""
+def _start_of(folder: str) -> str | None:
+    """First date of a folder of a table kept by date, else None."""
     last = folder.rstrip("/").rsplit("/", 1)[-1]
-    return last[len("day="):] if last.startswith("day=") else None
+    return last[len("starts="):] if last.startswith("starts=") else None
 
 
 class Warehouse:
-    """A folder of keyed tables, logs and quarantines owned by the jobs."""
+    """A folder of keyed tables, logs and quarantines owned by the jobs.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``period`` ("day", "week" or "month") is what one folder of a table kept by
+    date holds. Days make upserts and retention touch the least; longer periods
+    avoid many small files where a day is small.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: str = "week"):
+        if period not in ("day", "week", "month"):
+            raise ValueError(f"period must be 'day', 'week' or 'month', not {period!r}")
         self.spark = prepare(spark)
+        self.period = period
         self.root = root.rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
 
     @classmethod
-    def scratch(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
+    def scratch(cls, spark: SparkSession, name: str = "warehouse", period: str = "week") -> "Warehouse":
         """A new, empty warehouse under the session's checkpoint folder."""
-        return cls(spark, scratch_dir(spark, name))
+        return cls(spark, scratch_dir(spark, name), period)
 
     # -- small files through the Hadoop file system, so any cluster store works --
     def _fs(self, path: str):
@@ -118,54 +127,71 @@ class Warehouse:
         return [f for f in whole + by_day if inside(f) not in live]
 
     # -- tables ------------------------------------------------------------------
+    def _starts(self, column: str):
+        return F.to_date(F.date_trunc(self.period, column))
+
+    def _start(self, date: dt.date) -> dt.date:
+        if self.period == "month":
+            return date.replace(day=1)
+        return date - dt.timedelta(days=date.weekday()) if self.period == "week" else date
+
     def exists(self, name: str) -> bool:
         return self.current_folders(name) is not None
 
-    def read(self, name: str, schema: StructType | None = None, days: Collection[str] | None = None) -> DataFrame | None:
-        """The live version of a table, or only the given ``days`` of a table kept by day."""
+    def read(self, name: str, schema: StructType | None = None, dates: Collection[dt.date] | None = None) -> DataFrame | None:
+        """The live version of a table; of a table kept by date only the folders that hold ``dates``, if given."""
         folders = self.current_folders(name)
         if folders is None:
             return None
         # Columns are only ever added, so the newest folder has every stored column.
         columns = schema if schema is not None else self.spark.read.parquet(folders[-1]).schema
         reader = self.spark.read.schema(columns)
-        if _day_of(folders[0]) is None:
+        if _start_of(folders[0]) is None:
             return reader.parquet(*folders)
-        wanted = folders if days is None else [f for f in folders if _day_of(f) in days]
+        starts = {str(self._start(d)) for d in dates or ()}
+        wanted = folders if dates is None else [f for f in folders if _start_of(f) in starts]
         if not wanted:
             return self.spark.createDataFrame([], columns)
         return reader.option("basePath", f"{self.root}/{name}").parquet(*wanted).select(*columns.names)
 
-    def replace(self, name: str, df: DataFrame, day: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, by_date: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as the new version of table ``name`` and return it as read back.
 
-        With ``day`` (a timestamp or date column) the table is kept by day, and
-        the folders in ``keep`` stay part of it.
+        With ``by_date`` (a timestamp or date column) the table is kept by date,
+        and the folders in ``keep`` stay part of it.
         """
         stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        if day is None:
+        if by_date is None:
             path = f"{self.root}/{name}/v-{stamp}"
             df.write.mode("errorifexists").parquet(path)
             self._set_current(name, [path])
         else:
             path = f"{self.root}/{name}/load=v{stamp}"
-            # Rebalancing gathers a day in few files and splits a large day over several tasks.
-            dated = df.withColumn("day", F.to_date(day)).hint("rebalance", "day")
-            dated.write.mode("errorifexists").partitionBy("day").parquet(path)
+            # Rebalancing gathers a folder's rows in few files and splits a large folder over several tasks.
+            dated = df.withColumn("starts", self._starts(by_date)).hint("rebalance", "starts")
+            dated.write.mode("errorifexists").partitionBy("starts").parquet(path)
             folders = [*keep, *self._folders_in(path)]
             if not folders:  # an empty table still needs a folder that has its columns
                 return self.replace(name, df.limit(0))
             self._set_current(name, folders)
         return self.read(name)
 
-    def drop_days(self, name: str, before: str) -> None:
-        """Take all days before the date ``before`` out of a table kept by day; no data is rewritten."""
+    def drop_before(self, name: str, by_date: str, first_kept: dt.date) -> None:
+        """Remove rows dated before ``first_kept`` from a table kept by date.
+
+        Older folders are left out; only the one that holds ``first_kept`` is
+        written again, and not even that when it starts on this date.
+        """
         folders = self.current_folders(name) or []
-        kept = [f for f in folders if _day_of(f) is None or _day_of(f) >= before]
-        if not kept and folders:
-            self.replace(name, self.read(name).limit(0))
-        elif len(kept) < len(folders):
+        if all(_start_of(f) is None or _start_of(f) >= str(first_kept) for f in folders):
+            return
+        border = self._start(first_kept)
+        kept = [f for f in folders if _start_of(f) >= str(first_kept)]
+        if border == first_kept and kept:
             self._set_current(name, kept)
+        else:
+            rows = self.read(name, dates=[first_kept]).filter(F.col(by_date) >= F.lit(first_kept))
+            self.replace(name, rows, by_date, kept)
 
     def merge(
         self,
@@ -175,7 +201,7 @@ class Warehouse:
         order: Sequence[str] = (),
         updates_win: bool = False,
         base: DataFrame | None = None,
-        day: str | None = None,
+        by_date: str | None = None,
     ) -> DataFrame:
         """Upsert ``updates`` into table ``name`` keyed by ``key``.
 
@@ -183,18 +209,18 @@ class Warehouse:
         update always replaces the stored row (``order`` then only ranks updates).
         Stored columns that the updates lack stay; they are null in updated rows.
         ``base`` seeds a table that does not exist yet. Re-running with the same
-        updates gives the same table. ``day`` names the key column by whose date
-        the table is kept; only days with updates are then read and written.
+        updates gives the same table. ``by_date`` names the key column by whose date
+        the table is kept; only folders with updates are then read and written.
         """
         folders = self.current_folders(name)
         keep: list[str] = []
-        if folders and day is not None and _day_of(folders[0]) is not None:
+        if folders and by_date is not None and _start_of(folders[0]) is not None:
             # One value per calendar day at most.
-            touched = {str(r[0]) for r in updates.select(F.to_date(day)).distinct().collect()}
+            touched = {r[0] for r in updates.select(self._starts(by_date)).distinct().collect()}
             if not touched:
                 return self.read(name)
-            stored = self.read(name, days=touched)
-            keep = [f for f in folders if _day_of(f) not in touched]
+            stored = self.read(name, dates=touched)
+            keep = [f for f in folders if _start_of(f) not in {str(d) for d in touched}]
         else:
             stored = self.read(name) if folders else base
         cols = list(updates.columns)
@@ -207,7 +233,7 @@ class Warehouse:
             combined = upd
         ranking = ["_seq", *order] if updates_win else [*order, "_seq"]
         merged = keep_latest(combined, key, ranking).select(*cols)
-        return self.replace(name, merged, day, keep)
+        return self.replace(name, merged, by_date, keep)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a log table (job log, quarantine, forecast history)."""

@@ -66,7 +66,7 @@ def ingest_readings(warehouse: Warehouse, landed: DataFrame, job_name: str = "re
     checked = reading_rejects(landed)
     warehouse.quarantine(job_name, "consumption", checked.filter(F.col("reason").isNotNull()), READINGS_KEY)
     rows = keyed_readings(checked.filter(F.col("reason").isNull()).drop("reason"))
-    return warehouse.merge("readings", rows, READINGS_KEY, READING_ORDER, day="period_from")
+    return warehouse.merge("readings", rows, READINGS_KEY, READING_ORDER, by_date="period_from")
 
 
 def readings_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -83,11 +83,12 @@ def consumption_backfill(
     """Fill and correct the stored readings of the retention window from re-fetched pages.
 
     A fetched reading counts when its half-hour is missing, or when it is newer
-    than the stored one (or as new, with a larger value). Days without such a
-    reading are neither read again nor written. Bad pages and readings are
-    quarantined. A warehouse without readings ingests the landed ones first.
+    than the stored one (or as new, with a larger value). Folders without such a
+    reading are not written, so a warehouse that is kept by day leaves all
+    unchanged days alone. Bad pages and readings are quarantined. A warehouse
+    without readings ingests the landed ones first.
     """
-    wh = _wh(spark, warehouse)
+    wh = warehouse if warehouse is not None else Warehouse.scratch(spark, period="day")
     t = Tables(spark, data_dir)
     since = F.date_trunc("day", ts(as_of) - F.make_interval(days=F.lit(retention_days)))
 
@@ -108,7 +109,7 @@ def consumption_backfill(
             F.col("_stored").isNull() | (F.struct(*READING_ORDER) > F.col("_stored"))
         ).drop("_stored")
         changes = wh.replace("consumption_backfill_changes", news)
-        return wh.merge("readings", changes, READINGS_KEY, updates_win=True, day="period_from")
+        return wh.merge("readings", changes, READINGS_KEY, updates_win=True, by_date="period_from")
 
     return wh.run_job("consumption_backfill", body)
 
@@ -126,7 +127,7 @@ def schema_align(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     wh = _wh(spark, warehouse)
     src = Tables(spark, data_dir).read_raw("consumption")
     aligned = align_to(src, schemas.READINGS)
-    return wh.replace("consumption", aligned, day="period_from")
+    return wh.replace("consumption", aligned, by_date="period_from")
 
 
 def align_to(df: DataFrame, declared) -> DataFrame:
@@ -173,7 +174,7 @@ def _summary_table(wh: Warehouse, t: Tables) -> DataFrame:
 def _upsert_summary(wh: Warehouse, t: Tables, rows: DataFrame) -> None:
     wh.merge(
         "daily_consumption_summary", rows.select("account_id", "mpxn", "energy", "date", "total_kwh"),
-        ("mpxn", "date"), updates_win=True, base=t.daily_consumption_summary, day="date",
+        ("mpxn", "date"), updates_win=True, base=t.daily_consumption_summary, by_date="date",
     )
 
 
@@ -229,7 +230,7 @@ def retention_prune(
     """Drop readings and closed rates older than the cutoff; report deleted and kept rows per table.
 
     cutoff = midnight UTC of the UTC date of (as_of - retention_days). Readings are
-    kept by day, so old ones go as whole days. Open-ended rates, agreements and
+    kept by date, so old ones go as whole folders. Open-ended rates, agreements and
     daily summaries are never pruned.
     """
     wh = _wh(spark, warehouse)
@@ -254,11 +255,11 @@ def retention_prune(
             "retention_report", counts(cons, "consumption", old_reading).unionByName(
                 counts(rates, "product_rate", old_rate))
         )
-        first_kept = str(spark.range(1).select(F.to_date(cutoff)).first()[0])
+        first_kept = spark.range(1).select(F.to_date(cutoff)).first()[0]
         if stored is None:
-            wh.replace("consumption", cons.filter(~old_reading), day="period_from")
-        wh.drop_days("consumption", first_kept)
-        wh.drop_days("readings", first_kept)
+            wh.replace("consumption", cons.filter(~old_reading), by_date="period_from")
+        wh.drop_before("consumption", "period_from", first_kept)
+        wh.drop_before("readings", "period_from", first_kept)
         wh.replace("product_rate", rates.filter(~old_rate))
         return report
 
@@ -400,7 +401,7 @@ def forecast_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     rows = stored_forecast(Tables(spark, data_dir).agile_forecast)
     return wh.run_job(
         "forecast_refresh",
-        lambda: wh.merge("agile_forecast", rows, ("region", "period_from"), ("fetched_at",), day="period_from"),
+        lambda: wh.merge("agile_forecast", rows, ("region", "period_from"), ("fetched_at",), by_date="period_from"),
     )
 
 

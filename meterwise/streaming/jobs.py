@@ -48,7 +48,7 @@ def readings_stream_ingest(
         _quarantine_once(wh, "readings_stream_ingest", batch_id, checked.filter(F.col("reason").isNotNull()),
                          READINGS_KEY)
         rows = keyed_readings(checked.filter(F.col("reason").isNull()).drop("reason"))
-        wh.merge("readings", rows, READINGS_KEY, READING_ORDER, day="period_from")
+        wh.merge("readings", rows, READINGS_KEY, READING_ORDER, by_date="period_from")
 
     run_until_drained(stream, handle, f"{wh.root}/_checkpoints/readings_stream_ingest", "readings_stream_ingest")
     out = wh.read("readings")
@@ -66,7 +66,7 @@ def reading_pages_stream_parse(
         good, bad = parse_pages(batch)
         _quarantine_once(wh, "reading_pages_stream_parse", batch_id, bad, ("page_id", "result_index"))
         rows = latest_page_readings(good)
-        wh.merge("page_readings", rows, READINGS_KEY, ("fetched_at", "page_id"), day="period_from")
+        wh.merge("page_readings", rows, READINGS_KEY, ("fetched_at", "page_id"), by_date="period_from")
 
     run_until_drained(stream, handle, f"{wh.root}/_checkpoints/reading_pages_stream_parse",
                       "reading_pages_stream_parse")
@@ -84,11 +84,11 @@ def _merge_valid(wh: Warehouse, table: str, batch: DataFrame, energies) -> DataF
     best = latest_delivery(valid).select(
         "mpxn", "period_from", "account_id", "energy", "period_to", "raw_value", "landed_at"
     )
-    wh.merge(table, best, READINGS_KEY, READING_ORDER, day="period_from")
+    wh.merge(table, best, READINGS_KEY, READING_ORDER, by_date="period_from")
     touched = valid.select("mpxn", local_date("period_from").alias("date")).distinct()
     # A local day lies on its own UTC date and, in summer, the evening before: at most one value per calendar day.
     utc_days = touched.select(F.explode(F.array("date", F.date_sub("date", 1)))).distinct().collect()
-    state = wh.read(table, days={str(r[0]) for r in utc_days})
+    state = wh.read(table, dates={r[0] for r in utc_days})
     return state.withColumn("date", local_date("period_from")).join(touched, ["mpxn", "date"], "left_semi")
 
 
@@ -108,7 +108,7 @@ def summary_stream_refresh(
             .agg(F.max("account_id").alias("account_id"), F.max("energy").alias("energy"), F.sum("kwh").cast("decimal(18,5)").alias("total_kwh"))
         )
         wh.merge("daily_summary", days.select("account_id", "mpxn", "energy", "date", "total_kwh"),
-                 ("mpxn", "date"), updates_win=True, day="date",
+                 ("mpxn", "date"), updates_win=True, by_date="date",
                  base=t.daily_consumption_summary.withColumn("total_kwh", F.col("total_kwh").cast("decimal(18,5)")))
 
     run_until_drained(stream, handle, f"{wh.root}/_checkpoints/summary_stream_refresh", "summary_stream_refresh")
@@ -143,7 +143,7 @@ def daily_cost_stream_updates(
             "total_kwh",
             ((F.col("_var") + F.col("_stand")) / 100).cast("decimal(38,13)").alias("cost_gbp"),
         )
-        wh.merge("daily_cost", rows, ("mpxn", "date"), updates_win=True, day="date")
+        wh.merge("daily_cost", rows, ("mpxn", "date"), updates_win=True, by_date="date")
 
     run_until_drained(stream, handle, f"{wh.root}/_checkpoints/daily_cost_stream_updates",
                       "daily_cost_stream_updates")
@@ -163,7 +163,7 @@ def forecast_stream_upsert(
     stream = source if source is not None else _source(spark, data_dir, "agile_forecast")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        wh.merge("agile_forecast", stored_forecast(batch), ("region", "period_from"), ("fetched_at",), day="period_from")
+        wh.merge("agile_forecast", stored_forecast(batch), ("region", "period_from"), ("fetched_at",), by_date="period_from")
 
     run_until_drained(stream, handle, f"{wh.root}/_checkpoints/forecast_stream_upsert", "forecast_stream_upsert")
     out = wh.read("agile_forecast")

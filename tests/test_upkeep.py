@@ -30,8 +30,8 @@ def folder(spark, **tables):
     return path
 
 
-def new_warehouse(spark):
-    return Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+def new_warehouse(spark, period="day"):
+    return Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), period)
 
 
 def test_merges_keep_every_stored_column(spark):
@@ -125,8 +125,8 @@ def test_an_upsert_writes_only_the_days_it_touches(spark):
     got = jobs.readings_ingest(spark, folder(spark, consumption=[reading("2", datetime(2026, 2, 2), "5")]), wh)
     assert sorted((r.mpxn, r.period_from.day) for r in got.collect()) == [("1", 1), ("1", 2), ("1", 3), ("2", 2)]
     after = files_of(wh, "readings")
-    assert {f.split("day=")[1][:10] for f in before - after} == {"2026-02-02"} == {f.split("day=")[1][:10] for f in after - before}
-    assert [f.split("day=")[1] for f in wh.unused_folders("readings")] == ["2026-02-02"]
+    assert {f.split("starts=")[1][:10] for f in before - after} == {"2026-02-02"} == {f.split("starts=")[1][:10] for f in after - before}
+    assert [f.split("starts=")[1] for f in wh.unused_folders("readings")] == ["2026-02-02"]
 
 
 def test_retention_drops_whole_days_without_writing(spark):
@@ -141,6 +141,16 @@ def test_retention_drops_whole_days_without_writing(spark):
     assert wh.read("consumption").count() == 0
 
 
+def test_retention_within_a_week_or_month_keeps_later_rows(spark):
+    rows = [reading("1", datetime(2026, 2, d), "1") for d in range(1, 21)]
+    data = folder(spark, consumption=rows, product_rate=[])
+    for period in ("week", "month"):
+        wh = new_warehouse(spark, period)
+        jobs.schema_align(spark, data, wh)
+        jobs.retention_prune(spark, data, "2026-02-14 12:00:00", 3, wh)
+        assert sorted(r.period_from.day for r in wh.read("consumption").collect()) == list(range(11, 21))
+
+
 def page(page_id, fetched, *results):
     """A made-up payload page of meter 1."""
     body = json.dumps({"results": [
@@ -163,5 +173,5 @@ def test_backfill_fills_and_corrects_stored_readings(spark):
         values = {(r.period_from.day, r.period_from.minute): int(r.raw_value) for r in got.collect()}
         assert values == {(1, 0): 1, (2, 0): 2, (2, 30): 3, (3, 0): 1}
         written = files_of(wh, "readings")
-        assert {f.split("day=")[1][:10] for f in written - before} <= {"2026-02-02"}
+        assert {f.split("starts=")[1][:10] for f in written - before} <= {"2026-02-02"}
         before = written

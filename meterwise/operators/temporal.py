@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 # Long ranges are copied under this many keys, so the points of one busy key spread over as many tasks.
-LONG_RANGE_KEYS = 16
+LONG_RANGE_KEYS = 8
 
 
 def estimated_bytes(df: DataFrame) -> int:

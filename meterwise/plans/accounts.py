@@ -10,6 +10,7 @@ from meterwise.operators.agreements import current_agreement as _current_agreeme
 from meterwise.operators.regions import account_region as _account_region
 from meterwise.operators.regions import first_property
 from meterwise.operators.temporal import broadcast_if_small, overlapping_pairs
+from meterwise.operators.store import Warehouse
 from meterwise.plans.common import DEFAULT_AS_OF, regions
 from meterwise.sources.payloads import TARIFF_MAPS, first_tariff_code, meter_points, product_detail
 from meterwise.sources.tables import Tables
@@ -36,11 +37,12 @@ def account_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def meter_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_validation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Accounts whose latest payload breaks a meter rule, one row per broken rule and energy.
 
     Rules: the payload has a property; at most one meter point per energy; every
-    meter point has exactly one meter (serial) and at least one agreement.
+    meter point has exactly one meter (serial) and at least one agreement. The
+    rows also go to the quarantine of ``warehouse`` (a new scratch one when omitted).
     """
     t = Tables(spark, data_dir)
     props = first_property(t.account_snapshots)
@@ -67,7 +69,9 @@ def meter_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     broken = checks[0].unionByName(checks[1]).select(
         "account_id", "energy", F.explode("_reasons").alias("reason"), "meter_points"
     ).filter(F.col("reason").isNotNull())
-    return no_prop.unionByName(broken).select("account_id", "energy", "reason", F.col("meter_points").cast("int"))
+    found = no_prop.unionByName(broken).select("account_id", "energy", "reason", F.col("meter_points").cast("int"))
+    (warehouse or Warehouse.scratch(spark)).quarantine("meter_validation", "account_snapshots", found, ("account_id",))
+    return found
 
 
 def account_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +91,15 @@ def agreement_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def current_agreement(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The electricity agreement in force at ``as_of`` per meter point, with its tariff type."""
-    current, _ = _current_agreement(Tables(spark, data_dir).agreement, as_of)
+def current_agreement(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The electricity agreement in force at ``as_of`` per meter point, with its tariff type.
+
+    Meter points without one go to the quarantine of ``warehouse``.
+    """
+    current, failures = _current_agreement(Tables(spark, data_dir).agreement, as_of)
+    (warehouse or Warehouse.scratch(spark)).quarantine("current_agreement", "agreement", failures, ("mpxn",))
     return current
 
 

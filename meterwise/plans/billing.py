@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import billing as ops
+from meterwise.operators.store import Warehouse
 from meterwise.plans.common import DEFAULT_AS_OF, regions, ts
 from meterwise.sources.tables import Tables
 
@@ -18,9 +19,17 @@ def run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> ops.BillingR
     )
 
 
-def billing_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def _run_and_report(spark: SparkSession, data_dir: str, as_of, warehouse: Warehouse | None) -> ops.BillingResult:
+    """``run``, with the accounts that cannot be computed written to the warehouse's quarantine."""
+    result = run(spark, data_dir, as_of)
+    (warehouse or Warehouse.scratch(spark)).quarantine("billing", "accounts", result.failures, ("account_id",))
+    return result
+
+
+def billing_window(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Current billing period per account (inclusive end day); bad payloads are quarantined."""
-    windows, _ = ops.billing_window(Tables(spark, data_dir).billing_options)
+    windows, bad = ops.billing_window(Tables(spark, data_dir).billing_options)
+    (warehouse or Warehouse.scratch(spark)).quarantine("billing_window", "billing_options", bad, ("account_id",))
     return windows
 
 
@@ -31,24 +40,32 @@ def elapsed_daily_costs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return ops.elapsed_daily_costs(t.consumption, t.agreement, t.product_rate, regions(t), windows, ts(as_of))
 
 
-def gap_fill_days(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def gap_fill_days(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Billing days without a priced row, charged the standing charge in force at local noon."""
-    return run(spark, data_dir, as_of).filled
+    return _run_and_report(spark, data_dir, as_of, warehouse).filled
 
 
-def mean_daily_kwh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def mean_daily_kwh(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Projected daily kWh per meter over the billing period so far."""
-    return run(spark, data_dir, as_of).means
+    return _run_and_report(spark, data_dir, as_of, warehouse).means
 
 
-def remaining_cost_flat(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def remaining_cost_flat(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Projected remaining cost of meters on non-half-hourly tariffs."""
-    return run(spark, data_dir, as_of).flat
+    return _run_and_report(spark, data_dir, as_of, warehouse).flat
 
 
-def remaining_cost_tou(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def remaining_cost_tou(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Projected remaining cost of meters on half-hourly tariffs, over forecast and tiled slots."""
-    return run(spark, data_dir, as_of).tou
+    return _run_and_report(spark, data_dir, as_of, warehouse).tou
 
 
 def billing_cost_forecast_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterwise import schemas
 from meterwise.operators.billing import latest_forecast
 from meterwise.operators.store import Warehouse
-from meterwise.plans import jobs, usage
+from meterwise.plans import accounts, billing, jobs, usage
 from meterwise.streaming.jobs import readings_stream_ingest
 from meterwise.streaming.runner import once_per_batch
 
@@ -113,6 +113,16 @@ def test_the_job_log_keeps_the_whole_error(spark):
     assert wh.job_log().first().error_message.endswith("cause")
 
 
+def test_reports_write_what_they_cannot_compute(spark):
+    rows = [("M1_a", "A", "M1", "E", "P", "E-1R-P-C", datetime(2026, 1, 1), datetime(2026, 2, 1))]
+    bills = [("A", datetime(2026, 2, 1), date(2026, 2, 1), None, True)]
+    data, wh = folder(spark, agreement=rows, billing_options=bills), new_warehouse(spark)
+    assert accounts.current_agreement(spark, data, "2026-03-01 00:00:00", wh).isEmpty()
+    assert billing.billing_window(spark, data, wh).isEmpty()
+    assert sorted((r.job_name, r.record_key) for r in wh.read("quarantine").collect()) == [
+        ("billing_window", "A"), ("current_agreement", "M1")]
+
+
 def files_of(wh, table):
     return {f for f in wh.read(table).inputFiles()}
 

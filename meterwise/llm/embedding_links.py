@@ -3,6 +3,7 @@
 In each pass every vector gets a sequence of random hashes, the signs of its projections on
 random directions, and the vectors are sorted by it. Vectors at a small angle share long
 beginnings, so they come to lie close together; each is compared with the next ones in order.
+Where more vectors share a beginning than that reaches, all of them are compared with each other.
 Verified pairs of all passes are united into components. How many links a vector has is then
 counted inside its component, over all its members.
 """
@@ -32,14 +33,14 @@ MISS = 1e-4
 UNIT_VECTORS = 4000
 
 
-def pass_count(rows: int, threshold: float, window: int = WINDOW, miss: float = MISS) -> int:
-    """Passes needed for ``rows`` vectors that are sorted together.
+def shared_hashes(rows: int, window: int = WINDOW) -> int:
+    """Leading hashes that half a window of ``rows`` evenly spread vectors have in common."""
+    return min(KEY_BITS, math.ceil(max(0.0, math.log2(max(rows, 1) / window)) + 1))
 
-    Two vectors certainly lie within a window if they share so many leading hashes that only a
-    window's worth of vectors is expected to share them too.
-    """
-    shared = max(0.0, math.log2(max(rows, 1) / window)) + 1
-    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** shared
+
+def pass_count(rows: int, threshold: float, window: int = WINDOW, miss: float = MISS) -> int:
+    """Passes after which a pair at the threshold has shared its leading hashes at least once, but for the chance ``miss``."""
+    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** shared_hashes(rows, window)
     return max(1, math.ceil(math.log(miss) / math.log1p(-min(together, 1 - 1e-9))))
 
 
@@ -121,6 +122,48 @@ def _neighbours(threshold: float, window: int):
     return find
 
 
+def _unit_links(threshold: float):
+    """Links that connect the vectors of a unit as all its verified pairs do."""
+
+    def find(unit: pa.Table) -> pa.Table:
+        keys, x = unit["vec_key"].to_pylist(), _matrix(unit["unit"].to_pylist())
+        least = np.arange(len(x))
+        for start in range(0, len(x), 512):
+            a, b = np.nonzero(x[start : start + 512] @ x[start:].T >= threshold)
+            if len(a) > min(512, len(x) - start):  # more than each vector with itself
+                least = local_components(len(x), np.concatenate((a + start, np.arange(len(x)))), np.concatenate((b + start, least)))
+        linked = [(keys[i], keys[j]) for i, j in enumerate(least.tolist()) if i != j]
+        return pa.table({"a": pa.array([a for a, _ in linked], pa.binary()), "b": pa.array([b for _, b in linked], pa.binary())})
+
+    return find
+
+
+def _crowded_links(keyed: DataFrame, joined: DataFrame, shared: int, threshold: float, window: int, scratch: Scratch) -> DataFrame | None:
+    """Links among vectors that share their leading hashes with more others than a window holds.
+
+    ``joined`` has the components known so far; where all belong to one, there is nothing to find.
+    If the crowds of a label take more comparisons than all its vectors do, these are compared once.
+    """
+    crowd, kind = ["turn", "label", "size", "beginning"], ["label", "size"]
+    placed = keyed.select("label", "size", "vec_key", F.posexplode("sort_keys").alias("turn", "sort_key"))
+    placed = placed.select("turn", *kind, F.shiftright("sort_key", KEY_BITS - shared).alias("beginning"), "vec_key")
+    crowds = scratch.table(placed.groupBy(*crowd).count().filter(F.col("count") > window))
+    if crowds.isEmpty():
+        return None
+    members = placed.join(crowds, crowd).join(joined.withColumnRenamed("id", "vec_key"), "vec_key", "left")
+    members = scratch.table(members.withColumn("component", F.coalesce("component", "vec_key")))
+    open_crowds = members.groupBy(*crowd).agg(F.first("count").alias("count"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    work = open_crowds.groupBy(*kind).agg(F.sum(F.col("count").cast("double") * F.col("count")).alias("work"))
+    sizes = keyed.groupBy(*kind).agg(F.count("*").cast("double").alias("n"))
+    whole = scratch.table(work.join(sizes, kind).select(*kind, (F.col("work") >= F.col("n") * F.col("n")).alias("whole")))
+    name = lambda *parts: F.concat_ws(" ", *parts, "size", F.col("label").cast("string")).alias("crowd")
+    parts = members.join(open_crowds.select(*crowd), crowd).join(whole.filter("not whole"), kind).select(name("turn", "beginning"), "vec_key")
+    parts = parts.join(keyed.select("vec_key", "unit"), "vec_key").select("crowd", "vec_key", "unit")
+    rows = parts.union(keyed.join(whole.filter("whole"), kind).select(name(F.lit("all")), "vec_key", "unit"))
+    units = block_pairs(rows, "crowd", "vec_key", F.lit(1), UNIT_VECTORS, scratch)
+    return scratch.table(units.groupBy("crowd", "unit_a", "unit_b").applyInArrow(_unit_links(threshold), "a binary, b binary"))
+
+
 def _count_links(threshold: float):
     """For each vector of a unit the rows that it links with: in the other block, once also in its own."""
 
@@ -160,12 +203,16 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.93, window: int = W
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     passes = pass_count(largest, threshold, window)
     keyed = classes.select("label", "vec_key", "unit").mapInArrow(_sort_keys(passes), f"label {kind}, vec_key binary, unit binary, sort_keys array<long>")
+    keyed = scratch.table(keyed.withColumn("size", F.length("unit")))
     order = ["turn", "label", "size", "sort_key", "vec_key"]
     sorted_rows = (
-        keyed.select("label", "vec_key", "unit", F.length("unit").alias("size"), F.posexplode("sort_keys").alias("turn", "sort_key"))
+        keyed.select("label", "vec_key", "unit", "size", F.posexplode("sort_keys").alias("turn", "sort_key"))
         .repartitionByRange(*order).sortWithinPartitions(*order)
     )
     joined = components(sorted_rows.mapInArrow(_neighbours(threshold, window), "a binary, b binary"), scratch)
+    more = _crowded_links(keyed, joined, shared_hashes(largest, window), threshold, window, scratch)
+    if more is not None and not more.isEmpty():
+        joined = components(more.union(joined.select("id", "component")), scratch)
 
     members = classes.join(joined.withColumnRenamed("id", "vec_key"), "vec_key")
     units = block_pairs(members.select("component", "vec_key", "unit", "n_rows"), "component", "vec_key", F.lit(1), UNIT_VECTORS, scratch)

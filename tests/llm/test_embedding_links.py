@@ -68,6 +68,22 @@ def test_narrow_windows_find_pairs_among_many(spark):
     assert all(got[i] <= n for i, n in enumerate(expected)) and found >= 0.99 * expected.sum() > 0
 
 
+@pytest.mark.parametrize("crowd", [3000, 600])
+def test_pairs_among_vectors_that_lie_close_together(spark, monkeypatch, crowd):
+    monkeypatch.setattr(module, "UNIT_VECTORS", 1000)
+    rng = np.random.default_rng(5)
+    noise = rng.standard_normal((3000, 64)) / 8
+    noise[:200] = noise[200:400] + 0.05 * rng.standard_normal((200, 64))
+    vectors = noise.copy()
+    vectors[:crowd, 0] += 2.2  # a cosine of about 0.83 with each other
+    rows = [(i, 0, v.tolist()) for i, v in enumerate(vectors)]
+    unit = np.float64(np.float32(vectors))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in embedding_links(spark.createDataFrame(rows, SCHEMA), 0.93, window=8).collect()}
+    assert [got[i] for i in range(3000)] == expected.tolist() and expected.sum() >= 400
+
+
 def test_no_rows_and_null_ids(spark):
     assert embedding_links(spark.createDataFrame([], SCHEMA)).collect() == []
     got = embedding_links(spark.createDataFrame([(None, 1, [1.0]), (None, 1, [1.0]), (3, 1, [1.0])], SCHEMA)).collect()

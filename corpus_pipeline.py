@@ -58,8 +58,14 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each document's tokens go in training sequences."""
-    return pack_documents(docs, vocabulary())
+    """Where each document's tokens go in training sequences, numbered in training order.
+
+    The order is that of the files and rows of ``docs``, which a reader doesn't keep by itself.
+    """
+    name = F.col("_metadata.file_name")
+    number = lambda pattern: F.regexp_extract(name, pattern, 1).try_cast("long")
+    place = F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return pack_documents(docs.select("doc_id", "text", place.alias("place")), vocabulary())
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -63,7 +64,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES, cos
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``pack`` for ``docs`` (doc_id, text), each with its token ids by the vocabulary file and an end id."""
+    """``pack`` for ``docs`` (doc_id, text, maybe place), each with its token ids by the vocabulary file and an end id."""
     # Counts are stored first: with both steps in one task, twice as many Python processes would run.
     return pack(Scratch(docs.sparkSession, "packing").table(token_counts(docs, tokenizer)))
 
@@ -76,10 +77,14 @@ def pack(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES, cost: Calla
     the largest capacity is cut into pieces of that capacity and a rest; nothing is dropped.
 
     Each task packs the documents that it reads, some ten thousand at a time, so there is no
-    shuffle, and documents stay near their place in the order of training. Null and zero lengths
+    shuffle. If ``lengths`` has a column ``place``, documents are packed by ranges of it, and
+    sequences are numbered in its order, those of a range by the mean place of their pieces. Null and zero lengths
     take no room: they have one piece of 0 tokens in a sequence of their group. Repeated rows
     are packed each. No rows give no rows.
     """
+    ordered = "place" in lengths.columns
+    if ordered:
+        lengths = lengths.repartitionByRange("place").sortWithinPartitions("place")
     capacities = sorted(capacities)
     largest = capacities[-1]
     total = F.coalesce(F.col("n_tokens").cast("long"), F.lit(0))
@@ -93,6 +98,9 @@ def pack(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES, cost: Calla
         def packed(first: int) -> tuple[int, pa.RecordBatch]:
             rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
             place, start, sizes = best_fit(rows["n_tokens"].to_pylist(), capacities, cost)
+            if ordered:
+                turn = np.argsort(np.bincount(place, np.arange(len(place))) / np.bincount(place), kind="stable")
+                place, sizes = np.argsort(turn)[place].tolist(), [sizes[k] for k in turn]
             out = pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array([first + p for p in place], pa.int64()), pa.array([sizes[p] for p in place], pa.int64()), pa.array(start, pa.int64())],
                 ["doc_id", "doc_start", "n_tokens", "sequence_id", "capacity", "sequence_start"])

@@ -105,13 +105,19 @@ def encoder_for(path: str, remembered: int = REMEMBERED) -> TextEncoder:
 
 
 def token_counts(docs: DataFrame, tokenizer: str, added: int = 1) -> DataFrame:
-    """doc_id and n_tokens of every row of ``docs`` (doc_id, text): its ids and ``added`` more, for the end id."""
+    """doc_id and n_tokens of every row of ``docs`` (doc_id, text): its ids and ``added`` more, for the end id.
+
+    A column ``place`` of ``docs`` is kept.
+    """
+    kept = [c for c in docs.columns if c == "place"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(tokenizer)
         for batch in batches:
             for first, part in slices(batch["text"]):
                 sizes = [len(ids) // 4 + added for ids in encoder.encode([x or "" for x in part.to_pylist()])]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(part)), pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
+                held = [batch[c].slice(first, len(part)) for c in ["doc_id", *kept]]
+                yield pa.RecordBatch.from_arrays([*held, pa.array(sizes, pa.int64())], ["doc_id", *kept, "n_tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(count, "doc_id long, n_tokens long")
+    kinds = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *kept).mapInArrow(count, f"doc_id long, {kinds}n_tokens long")

@@ -1,7 +1,9 @@
 """The stages of the corpus pipeline, one after another."""
 
 import os
+import random
 from collections import Counter
+from functools import reduce
 
 import corpus_pipeline
 from meterwise.llm.scratch import Scratch
@@ -36,3 +38,15 @@ def test_odd_rows(spark):
     assert got == Counter([(2, "the same text  here"), (None, "no id at all"), (1, "another text with that id")])
     assert out["packing"].count() == out["mixing"].count() > 0
     assert all(d.isEmpty() for d in stages(spark, docs.limit(0)).values())
+
+
+def test_sequences_are_numbered_in_training_order(spark):
+    # Later files are larger, and Spark reads large files first. Each text fills a sequence.
+    rng, words, parts, doc_id = random.Random(2), "time year people way day man thing woman life child world school".split(), [], 0
+    for size in range(1, 7):
+        rows = [(doc_id + i, " ".join(rng.choices(words, k=5000 + rng.randrange(2000)))) for i in range(size)]
+        parts.append(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+        doc_id += size
+    docs = Scratch(spark, "ordered").table(reduce(lambda a, b: a.union(b), parts))
+    got = corpus_pipeline.packed(spark, docs, None).orderBy("sequence_id").collect()
+    assert [r.doc_id for r in got] == list(range(doc_id))

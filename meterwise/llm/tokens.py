@@ -44,16 +44,19 @@ class TextEncoder:
 
     A byte-level tokenizer splits a text before every single space or line end and around most
     full stops, so the ids of the text are those of its pieces in a row. With other tokenizers,
-    and where white space is less plain, texts are encoded whole. Strings of special tokens
-    count as ordinary text.
+    and where white space is less plain, texts are encoded whole. So are texts that hold the
+    string of an added token, such as an end mark, which the library makes one id.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
         self.remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses all cores
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.by_piece = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and self.tokenizer.normalizer is None
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        # Pieces in a row could spell an added token that has white space.
+        plain = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and self.tokenizer.normalizer is None
+        self.by_piece = plain and not any(re.search(r"\s", token) for token in added)
         self.known: dict[str, bytes] = {}
         # A token of a byte-level vocabulary is spelled with one character for each byte.
         vocabulary = self.tokenizer.get_vocab()
@@ -83,7 +86,7 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as unsigned 32-bit integers, little-endian as the machine is."""
         out: list[bytes] = [b""] * len(texts)
-        pieces = {i: _pieces(t) if self.by_piece else None for i, t in enumerate(texts) if t}
+        pieces = {i: _pieces(t) if self.by_piece and not self.added.search(t) else None for i, t in enumerate(texts) if t}
         whole = [i for i, found in pieces.items() if found is None]
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids

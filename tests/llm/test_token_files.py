@@ -26,7 +26,6 @@ def test_blocks_round_trip(ids):
 
 def plain_encoder():
     plain = Tokenizer.from_file(VOCABULARY)
-    plain.encode_special_tokens = True
     return lambda text: plain.encode(text, add_special_tokens=False).ids
 
 
@@ -38,6 +37,14 @@ def test_ids_are_those_of_the_library(texts):
     assert [np.frombuffer(x, "<u4").tolist() for x in ids] == [plain(t) for t in texts]
 
 
+@needs_vocabulary
+def test_added_tokens_are_one_id():
+    text = "a <|endoftext|> b"
+    ids = [np.frombuffer(x, "<u4").tolist() for x in TextEncoder(VOCABULARY).encode([text, "a b", "x<|endoftext|>"])]
+    assert ids == [plain_encoder()(t) for t in (text, "a b", "x<|endoftext|>")]
+    assert len(ids[0]) == 4 and 50256 in ids[0]
+
+
 @needs_vocabulary
 def test_store_holds_every_document_in_order(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).select("doc_id", "text")

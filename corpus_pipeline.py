@@ -19,8 +19,13 @@ from meterwise.llm.scratch import Scratch
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; a missing ``lang`` is filled in."""
+    """Documents whose language can be told; a missing ``lang`` is filled in.
+
+    If no document has a language to learn from, all that have a letter stay as they are.
+    """
     model = learn_languages(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")
     found = identify_languages(docs.select(rest, "text"), model, ("rest", "text")).filter(F.col("lang_pred") != UNKNOWN)
     special = {"text": F.col("text"), "lang": F.coalesce("rest.lang", "lang_pred")}

@@ -50,3 +50,9 @@ def test_sequences_are_numbered_in_training_order(spark):
     docs = Scratch(spark, "ordered").table(reduce(lambda a, b: a.union(b), parts))
     got = corpus_pipeline.packed(spark, docs, None).orderBy("sequence_id").collect()
     assert [r.doc_id for r in got] == list(range(doc_id))
+
+
+def test_documents_without_any_language_stay(spark):
+    rows = [(1, "a clean text", None, "a"), (2, "12 34", None, "a"), (3, None, None, "b"), (4, "\u0447\u0438\u0441\u0442\u043e", None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.language(spark, docs, None).collect()) == [(1, None), (4, None)]

@@ -100,14 +100,10 @@ def tie_break(*columns: str) -> Column:
 def mixed_documents(docs: DataFrame, schedules: Sequence[tuple[float, float]], share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The documents in training order, each as often as the mix uses it, with the columns of ``docs``.
 
-    Where a source's target is met within a document, that last use has its first words only.
+    The use in which a source's target is met keeps its whole text, so no text is lost; the source
+    exceeds its target by less than that document.
     """
     items = docs.select(F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"), tie_break("doc_id", "text").alias("tie"))
-    used = mix(items, schedules, share, most).select("doc", "size", "tie", F.explode("uses").alias("use"))
+    used = mix(items, schedules, share, most).select("doc", "tie", F.explode("uses").alias("use"))
     used = used.repartitionByRange("use.position", "tie").sortWithinPartitions("use.position", "tie")
-    cut = F.concat_ws("", F.slice(F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), F.col("use.words").cast("int")))
-    text = F.when(F.col("use.words") < F.col("size"), cut).otherwise(F.col("doc.text"))
-    columns = {c: F.col(f"doc.`{c}`") for c in docs.columns} | {"text": text}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.col("use.words") < F.col("size"), F.length(cut)).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
-    return used.select(*[c.alias(name) for name, c in columns.items()])
+    return used.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns])

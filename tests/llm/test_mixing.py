@@ -68,7 +68,7 @@ def test_documents_come_in_training_order_as_often_as_used(spark, sf0001):
     used = defaultdict(int)
     for r in out.select("doc_id", word_count(out["text"]).alias("n")).collect():
         used[r.doc_id] += r.n
-    assert used == {r.doc_id: r.taken for r in planned(docs).collect() if r.taken}
+    assert used == {r.doc_id: r.size * len(r.uses) for r in planned(docs).collect() if r.taken}
 
 
 def test_weights_change_along_the_curriculum(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterwise.llm import embedding_links as embeddings
 from meterwise.llm import exact_duplicates as exact
-from meterwise.llm import language, licenses, mixing, packing, quality, secret_scan
+from meterwise.llm import collocations, language, licenses, mixing, packing, quality, secret_scan, top_scores, whitening
 from meterwise.llm import near_duplicates as near
 from meterwise.llm.scratch import Scratch
 from meterwise.llm.token_files import read_token_files, write_token_files
@@ -105,3 +105,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(listed(of(*base)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten rows with the highest inner product for every hundredth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return top_scores.top_scores(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the first four main components, with how well the fit whitens."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))

@@ -28,6 +28,8 @@ from meterwise.llm.scratch import Scratch
 from meterwise.llm.words import hash_spans, mix64, slices, utf8, word_spans
 
 LONGEST_PHRASE = 4
+#: Blocks of texts that a task reads into memory together, about 3 MB each.
+BLOCKS_AT_ONCE = 4
 #: Candidates in one trie.
 TRIE_PHRASES = 500_000
 #: Bits of the map of frequent pairs: 16 MB.
@@ -207,7 +209,7 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000, inside_perc
     A null lang counts as ``und``, a null text as empty. Words are told apart by 64-bit keys.
     """
     scratch = Scratch(docs.sparkSession, "collocations")
-    blocks = scratch.table(docs.select("text", "lang").mapInArrow(_blocks, "text binary, words array<struct<key:long,lang:string,word:string,n:long>>"))
+    blocks = scratch.table(docs.select("text", "lang").mapInArrow(_blocks, "text binary, words array<struct<key:long,lang:string,word:string,n:long>>"), BLOCKS_AT_ONCE)
     texts = blocks.select("text")
     vocabulary = scratch.table(blocks.select(F.inline("words")).groupBy("key", "lang", "word").agg(F.sum("n").alias("n")))
     sizes = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))

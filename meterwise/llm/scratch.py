@@ -19,10 +19,14 @@ class Scratch:
         self.root = scratch_dir(spark, name)
         self._paths: dict[int, tuple[DataFrame, str]] = {}
 
-    def table(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return it as read back."""
+    def table(self, df: DataFrame, rows_at_once: int | None = None) -> DataFrame:
+        """Write ``df`` and return it as read back.
+
+        Where rows are large, ``rows_at_once`` says how many a task reads into memory together.
+        """
         path = f"{self.root}/{len(self._paths)}"
-        df.write.parquet(path)
+        options = {"parquet.block.row.count.limit": str(rows_at_once)} if rows_at_once else {}
+        df.write.options(**options).parquet(path)
         held = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(held)] = (held, path)
         return held

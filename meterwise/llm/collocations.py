@@ -32,6 +32,8 @@ LONGEST_PHRASE = 4
 BLOCKS_AT_ONCE = 4
 #: Candidates in one trie.
 TRIE_PHRASES = 500_000
+#: Phrases whose counts a task passes on in one row.
+COUNTED_TOGETHER = 1 << 14
 #: Bits of the map of frequent pairs: 16 MB.
 MAP_BITS = 27
 #: Bits in one part of the map, as Spark's bitmap functions make them.
@@ -162,7 +164,7 @@ def _with_part(parts: int):
 
 
 def _visits(spread, part: int, parts: int):
-    """Visits of the trie's phrases in the texts of one task."""
+    """Visits of the trie's phrases in the texts of one task, many phrases to a row."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, total = spread.value, 0
@@ -173,11 +175,28 @@ def _visits(spread, part: int, parts: int):
             total = total + trie.count(text, starts)
         if isinstance(total, np.ndarray):
             n = total[trie.states]
-            yield pa.RecordBatch.from_arrays([_as_lists(trie.phrases[n > 0]), pa.array(n[n > 0])], ["words", "n"])
+            firsts = range(0, len(n), COUNTED_TOGETHER)
+            counts = [n[first : first + COUNTED_TOGETHER].tobytes() for first in firsts]
+            yield pa.RecordBatch.from_arrays([pa.array(firsts, pa.int64()), pa.array(counts, pa.binary())], ["first", "counts"])
 
     return count
 
 
+def _summed(spread):
+    """The trie's phrases with the sum of all tasks' visits."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for first, counts in zip(batch["first"].to_pylist(), batch["counts"]):
+                n = np.frombuffer(counts.as_buffer(), np.int64)
+                totals[first] = totals[first] + n if first in totals else n
+        for first, n in totals.items():
+            yield pa.RecordBatch.from_arrays([_as_lists(spread.value.phrases[first : first + len(n)]), pa.array(n)], ["words", "a"])
+
+    return add
+
+
 def _phrase_counts(texts: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
     """Each candidate with the number of places where the texts have it."""
     spark = texts.sparkSession
@@ -190,8 +209,8 @@ def _phrase_counts(texts: DataFrame, candidates: DataFrame, scratch: Scratch) ->
         sizes = words.value_lengths().to_numpy()
         phrases[np.arange(LONGEST_PHRASE) < sizes[:, None]] = words.flatten().to_numpy().view(np.uint64)
         trie = spark.sparkContext.broadcast(PhraseTrie(phrases))
-        visits = texts.mapInArrow(_visits(trie, part, parts), "words array<long>, n long")
-        out = out.union(scratch.table(visits.groupBy("words").agg(F.sum("n").alias("a"))))
+        visits = texts.mapInArrow(_visits(trie, part, parts), "first long, counts binary").repartition("first")
+        out = out.union(scratch.table(visits.mapInArrow(_summed(trie), "words array<long>, a long")))
         trie.destroy()
     return out
 

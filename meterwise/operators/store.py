@@ -1,14 +1,11 @@
 """Keyed Parquet tables with idempotent upserts, append-only logs and a job log.
 
-No table format with MERGE is assumed. A table is a folder of immutable
-Parquet folders plus small pointer files naming the live ones; a write adds
-folders and then a new pointer, so readers always see a whole version.
-
-Large tables are kept by date: one folder per day, week or month of a key
-column (UTC). An upsert then reads and writes only the folders that its rows
-fall into, and retention drops whole folders. Small tables are written as a
-whole. Folders that no longer count are left for the operator to
-expire; ``unused_folders`` lists them.
+No table format with MERGE is assumed. Keyed tables are ordinary Parquet tables
+partitioned by date: ``starts`` is the first date of the day, week or month that a
+row falls into (one fixed date for tables without a date). An upsert reads only the
+partitions that its rows fall into, writes the merged rows to a scratch table,
+and lets Spark overwrite just these partitions from it (dynamic partition
+overwrite). Logs have a partition for each run, which a repeated run overwrites.
 """
 
 from __future__ import annotations
@@ -19,13 +16,18 @@ import traceback
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from meterwise import schemas
 from meterwise.session import prepare, scratch_dir
 
+#: Partition of a table's first file, which has its columns and no rows; logs have it in another one.
+COLUMNS, LOG_COLUMNS = "starts=1900-01-01", "part=none"
+#: Partition of the rows of tables without a date.
+WHOLE = "1900-01-02"
+
 
 def keep_latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` (then the remaining columns) wins."""
@@ -36,162 +38,142 @@ def keep_latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return out.select(*key, *[F.col(f"_w.{c}").alias(c) for c in list(order) + rest])
 
 
-def _start_of(folder: str) -> str | None:
-    """First date of a folder of a table kept by date, else None."""
-    last = folder.rstrip("/").rsplit("/", 1)[-1]
-    return last[len("starts="):] if last.startswith("starts=") else None
-
-
 class Warehouse:
     """A folder of keyed tables, logs and quarantines owned by the jobs.
 
-    ``period`` ("day", "week" or "month") is what one folder of a table kept by
+    ``period`` ("day", "week" or "month") is what one partition of a table kept by
     date holds. Days make upserts and retention touch the least; longer periods
-    avoid many small files where a day is small.
+    avoid many small files where a day is small. ``run`` names this run of the jobs:
+    a scheduler that repeats a failed run passes the same name, so that rejected rows
+    are logged once.
+
+    Partitions are overwritten one by one when a write commits. Readers at that
+    moment may see old and new ones; repeating an upsert mends an interrupted one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: str = "week"):
+    def __init__(self, spark: SparkSession, root: str, period: str = "week", run: str | None = None):
         if period not in ("day", "week", "month"):
             raise ValueError(f"period must be 'day', 'week' or 'month', not {period!r}")
         self.spark = prepare(spark)
         self.period = period
         self.root = root.rstrip("/")
-        self.run_id = uuid.uuid4().hex[:12]
+        self.run_id = run or uuid.uuid4().hex[:12]
+        self._staged: dict[int, tuple[DataFrame, str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "warehouse", period: str = "week") -> "Warehouse":
         """A new, empty warehouse under the session's checkpoint folder."""
         return cls(spark, scratch_dir(spark, name), period)
 
-    # -- small files through the Hadoop file system, so any cluster store works --
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
-    def _read_text(self, path: str) -> str | None:
-        p, fs = self._fs(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream))
-            return "\n".join(reader.lines().toArray())
-        finally:
-            stream.close()
-
-    def _write_text(self, path: str, text: str) -> None:
-        """Write a small file: staged under a temporary name, then renamed into place."""
-        p, fs = self._fs(path)
-        tmp = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-        out = fs.create(tmp, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        fs.rename(tmp, p)
-
-    def _pointer_dir(self, name: str) -> str:
-        return f"{self.root}/{name}/_versions"
-
-    def _set_current(self, name: str, folders: Sequence[str]) -> None:
-        # Pointers are never rewritten: each version adds a newer, sortable name.
-        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        self._write_text(f"{self._pointer_dir(name)}/{stamp}", "\n".join(folders))
-
-    def _folders_in(self, path: str) -> list[str]:
-        p, fs = self._fs(path)
-        return [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
-
-    def current_folders(self, name: str) -> list[str] | None:
-        """The live folders of a table, oldest write first; None when it does not exist."""
-        p, fs = self._fs(self._pointer_dir(name))
-        if not fs.exists(p):
-            return None
-        names = sorted(
-            st.getPath().getName() for st in fs.listStatus(p) if not st.getPath().getName().endswith(".tmp")
-        )
-        if not names:
-            return None
-        return self._read_text(f"{self._pointer_dir(name)}/{names[-1]}").splitlines()
+    def _file(self, path: str):
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return where, where.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def unused_folders(self, name: str) -> list[str]:
-        """Folders of earlier versions that the live one does not read, for the operator to remove."""
-        def inside(folder: str) -> str:
-            return folder.rsplit(f"/{name}/", 1)[-1]
+    def written(self, folder: str) -> bool:
+        """Whether a write of ``folder`` in this warehouse has ended."""
+        where, files = self._file(f"{self.path(folder)}/_SUCCESS")
+        return files.exists(where)
 
-        live = {inside(f) for f in self.current_folders(name) or []}
-        written = [f for f in self._folders_in(f"{self.root}/{name}") if not inside(f).startswith("_")]
-        whole = [f for f in written if not inside(f).startswith("load=")]
-        by_day = [d for f in written if f not in whole for d in self._folders_in(f)]
-        return [f for f in whole + by_day if inside(f) not in live]
+    def exists(self, name: str) -> bool:
+        return self.written(f"{name}/{COLUMNS}") or self.written(f"{name}/{LOG_COLUMNS}")
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """``df`` written once and read back: a result that later upserts leave alone."""
+        if id(df) in self._staged:
+            return df
+        path = f"{self.root}/_staged/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        held = self.spark.read.schema(df.schema).parquet(path)
+        self._staged[id(held)] = (held, path)
+        return held
+
+    def _drop(self, held: DataFrame, unless: DataFrame | None = None) -> None:
+        """Remove what ``stage`` of this run has written, unless the caller had it written before."""
+        if held is not unless:
+            where, files = self._file(self._staged.pop(id(held))[1])
+            files.delete(where, True)
 
     # -- tables ------------------------------------------------------------------
-    def _starts(self, column: str):
-        return F.to_date(F.date_trunc(self.period, column))
+    def _starts(self, column: str | None):
+        return F.lit(WHOLE).cast("date") if column is None else F.to_date(F.date_trunc(self.period, column))
 
     def _start(self, date: dt.date) -> dt.date:
         if self.period == "month":
             return date.replace(day=1)
         return date - dt.timedelta(days=date.weekday()) if self.period == "week" else date
 
-    def exists(self, name: str) -> bool:
-        return self.current_folders(name) is not None
-
     def read(self, name: str, schema: StructType | None = None, dates: Collection[dt.date] | None = None) -> DataFrame | None:
-        """The live version of a table; of a table kept by date only the folders that hold ``dates``, if given."""
-        folders = self.current_folders(name)
-        if folders is None:
+        """A table or log, or None when it does not exist; only the partitions that hold ``dates``, if given."""
+        if not self.exists(name):
             return None
-        # Columns are only ever added, so the newest folder has every stored column.
-        columns = schema if schema is not None else self.spark.read.parquet(folders[-1]).schema
-        reader = self.spark.read.schema(columns)
-        if _start_of(folders[0]) is None:
-            return reader.parquet(*folders)
-        starts = {str(self._start(d)) for d in dates or ()}
-        wanted = folders if dates is None else [f for f in folders if _start_of(f) in starts]
-        if not wanted:
-            return self.spark.createDataFrame([], columns)
-        return reader.option("basePath", f"{self.root}/{name}").parquet(*wanted).select(*columns.names)
-
-    def replace(self, name: str, df: DataFrame, by_date: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and return it as read back.
-
-        With ``by_date`` (a timestamp or date column) the table is kept by date,
-        and the folders in ``keep`` stay part of it.
+        if schema is None:
+            found = self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+        else:
+            found = self.spark.read.schema(StructType([*schema.fields]).add("starts", DateType())).parquet(self.path(name))
+        if dates is not None:
+            found = found.filter(F.col("starts").isin(sorted({self._start(d) for d in dates})) if dates else F.lit(False))
+        return found.drop("starts", "part")
+
+    def _create(self, name: str, columns: StructType, partition: str = COLUMNS) -> None:
+        """A file with the columns, so that the table can be read while it has no rows."""
+        if not self.exists(name):
+            self.spark.createDataFrame([], columns).coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/{partition}")
+
+    def _overwrite(self, name: str, df: DataFrame, by_date: str | None) -> None:
+        """Write ``df`` in place of the partitions that its rows fall into."""
+        # Rebalancing gathers a partition's rows in few files and splits a large one over several tasks.
+        dated = df.withColumn("starts", self._starts(by_date)).hint("rebalance", "starts")
+        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("starts").parquet(self.path(name))
+
+    def _clear(self, name: str, columns: StructType, starts: dt.date) -> None:
+        """Overwrite one partition with no rows; partitioned again, an empty write leaves no file."""
+        none = self.spark.createDataFrame([], columns)
+        none.write.mode("overwrite").partitionBy(columns.names[0]).parquet(f"{self.path(name)}/starts={starts}")
+
+    def replace(self, name: str, df: DataFrame, by_date: str | None = None) -> DataFrame:
+        """Write ``df`` as the whole content of table ``name`` and return it as read back.
+
+        With ``by_date`` (a timestamp or date column) the table is kept by date.
         """
-        stamp = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        if by_date is None:
-            path = f"{self.root}/{name}/v-{stamp}"
-            df.write.mode("errorifexists").parquet(path)
-            self._set_current(name, [path])
+        if not self.exists(name):
+            self._create(name, df.schema)
+            self._overwrite(name, df, by_date)
         else:
-            path = f"{self.root}/{name}/load=v{stamp}"
-            # Rebalancing gathers a folder's rows in few files and splits a large folder over several tasks.
-            dated = df.withColumn("starts", self._starts(by_date)).hint("rebalance", "starts")
-            dated.write.mode("errorifexists").partitionBy("starts").parquet(path)
-            folders = [*keep, *self._folders_in(path)]
-            if not folders:  # an empty table still needs a folder that has its columns
-                return self.replace(name, df.limit(0))
-            self._set_current(name, folders)
-        return self.read(name)
+            held = self.stage(df)
+            written = {r[0] for r in held.select(self._starts(by_date)).distinct().collect()}
+            for starts in sorted(self._partitions(name) - written):
+                self._clear(name, df.schema, starts)
+            self._overwrite(name, held, by_date)
+            self._drop(held, unless=df)
+        return self.read(name, df.schema)
+
+    def _partitions(self, name: str, before: dt.date | None = None) -> set[dt.date]:
+        """First dates of a table's partitions with rows: one value per calendar day at most."""
+        columns = StructType().add("starts", DateType())
+        found = self.spark.read.schema(columns).parquet(self.path(name))
+        return {r[0] for r in (found if before is None else found.filter(F.col("starts") < before)).distinct().collect()}
 
     def drop_before(self, name: str, by_date: str, first_kept: dt.date) -> None:
         """Remove rows dated before ``first_kept`` from a table kept by date.
 
-        Older folders are left out; only the one that holds ``first_kept`` is
-        written again, and not even that when it starts on this date.
+        Older partitions are emptied without reading their rows; only the one that holds
+        ``first_kept`` is written again, and not even that when it starts on this date.
         """
-        folders = self.current_folders(name) or []
-        if all(_start_of(f) is None or _start_of(f) >= str(first_kept) for f in folders):
+        stored = self.read(name)
+        if stored is None:
             return
-        border = self._start(first_kept)
-        kept = [f for f in folders if _start_of(f) >= str(first_kept)]
-        if border == first_kept and kept:
-            self._set_current(name, kept)
-        else:
-            rows = self.read(name, dates=[first_kept]).filter(F.col(by_date) >= F.lit(first_kept))
-            self.replace(name, rows, by_date, kept)
+        old, border = self._partitions(name, first_kept), self._start(first_kept)
+        if border in old:
+            rows = self.stage(self.read(name, stored.schema, [first_kept]).filter(F.col(by_date) >= F.lit(first_kept)))
+            if not rows.isEmpty():
+                self._overwrite(name, rows, by_date)
+                old.remove(border)
+            self._drop(rows)
+        for starts in sorted(old):
+            self._clear(name, stored.schema, starts)
 
     def merge(
         self,
@@ -210,36 +192,42 @@ class Warehouse:
         Stored columns that the updates lack stay; they are null in updated rows.
         ``base`` seeds a table that does not exist yet. Re-running with the same
         updates gives the same table. ``by_date`` names the key column by whose date
-        the table is kept; only folders with updates are then read and written.
+        the table is kept; only partitions with updates are then read and written.
         """
-        folders = self.current_folders(name)
-        keep: list[str] = []
-        if folders and by_date is not None and _start_of(folders[0]) is not None:
-            # One value per calendar day at most.
-            touched = {r[0] for r in updates.select(self._starts(by_date)).distinct().collect()}
-            if not touched:
-                return self.read(name)
-            stored = self.read(name, dates=touched)
-            keep = [f for f in folders if _start_of(f) not in {str(d) for d in touched}]
-        else:
-            stored = self.read(name) if folders else base
+        stored, given = self.read(name), updates
         cols = list(updates.columns)
-        upd = updates.withColumn("_seq", F.lit(1))
         if stored is not None:
-            cols += [c for c in stored.columns if c not in cols] if folders else []
-            old = stored.select(*[c for c in cols if c in stored.columns]).withColumn("_seq", F.lit(0))
-            combined = upd.unionByName(old, allowMissingColumns=True)
-        else:
-            combined = upd
+            cols += [c for c in stored.columns if c not in cols]
+            updates = self.stage(updates)
+            if by_date is not None:
+                # One value per calendar day at most.
+                touched = {r[0] for r in updates.select(self._starts(by_date)).distinct().collect()}
+                stored = self.read(name, stored.schema, touched)
+        old = stored if stored is not None else base
+        combined = updates.withColumn("_seq", F.lit(1))
+        if old is not None:
+            known = old.select(*[c for c in cols if c in old.columns]).withColumn("_seq", F.lit(0))
+            combined = combined.unionByName(known, allowMissingColumns=True)
         ranking = ["_seq", *order] if updates_win else [*order, "_seq"]
         merged = keep_latest(combined, key, ranking).select(*cols)
-        return self.replace(name, merged, by_date, keep)
-
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to a log table (job log, quarantine, forecast history)."""
-        df.write.mode("append").parquet(f"{self.root}/{name}/data")
-        if not self.exists(name):
-            self._set_current(name, [f"{self.root}/{name}/data"])
+        if stored is None:
+            return self.replace(name, merged, by_date)
+        held = self.stage(merged)
+        self._overwrite(name, held, by_date)
+        self._drop(held)
+        self._drop(updates, unless=given)
+        return self.read(name, merged.schema)
+
+    # -- logs ----------------------------------------------------------------------
+    def append(self, name: str, df: DataFrame, part: Column | str) -> None:
+        """Append rows to a log table (quarantine, audit, forecast history).
+
+        ``part`` names what is appended, or is a column that does. Appending the same part
+        again replaces it, so a repeated run leaves its rows once.
+        """
+        self._create(name, df.schema, LOG_COLUMNS)
+        kept = df.withColumn("part", part if isinstance(part, Column) else F.lit(part))
+        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path(name))
 
     def quarantine(self, job_name: str, source: str, rows: DataFrame, key: Sequence[str], reason: str = "reason") -> None:
         """Append rejected rows with their key, reason and full content as JSON."""
@@ -253,7 +241,7 @@ class Warehouse:
             detail.alias("detail"),
             F.lit(self.run_id).alias("run_id"),
         )
-        self.append("quarantine", q)
+        self.append("quarantine", q, "-".join((self.run_id, job_name, source, *key)))
 
     # -- job log ---------------------------------------------------------------
     def record_job(self, job_name: str, status: str, error: str | None = None, account_id: str | None = None) -> None:
@@ -262,7 +250,9 @@ class Warehouse:
         df = self.spark.createDataFrame(
             row, "id long, job_name string, status string, error_message string, account_id string"
         ).withColumn("ran_at", F.current_timestamp())
-        self.append("job_run", df.select("id", "job_name", "status", "ran_at", "error_message", "account_id"))
+        # Every outcome counts, also those of a repeated run.
+        self._create("job_run", schemas.JOB_RUN, LOG_COLUMNS)
+        df.select(*schemas.JOB_RUN.names).write.mode("append").parquet(f"{self.path('job_run')}/part={self.run_id}")
 
     def run_job(self, job_name: str, body: Callable[[], DataFrame]) -> DataFrame:
         """Run ``body`` and log its outcome; a failure is logged and re-raised."""
@@ -275,7 +265,7 @@ class Warehouse:
         return out
 
     def job_log(self) -> DataFrame:
-        log = self.read("job_run")
+        log = self.read("job_run", schemas.JOB_RUN)
         if log is None:
             return self.spark.createDataFrame([], schemas.JOB_RUN)
         return log

@@ -52,7 +52,7 @@ def cost_forecast_backtest(
     outcome = periods.join(costs, period, "left").join(reasons, period, "left").withColumn(
         "reason", F.when(F.coalesce("priced_days", F.lit(0)) == 0, F.lit("no priced days")).otherwise(F.col("reason"))
     ).checkpoint()
-    wh.append("cost_forecast_backtest_failures", outcome.filter(F.col("reason").isNotNull()).select(*period, "reason"))
+    wh.append("cost_forecast_backtest_failures", outcome.filter(F.col("reason").isNotNull()).select(*period, "reason"), wh.run_id)
 
     final = F.round("_cost", 2).cast("decimal(18,2)")
     return forecasts.join(outcome.filter(F.col("reason").isNull()), period, "inner").select(

@@ -7,20 +7,25 @@ job log and returns the resulting table as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
 from meterwise.functions.calendar import local_date
-from meterwise.functions.energy import est_kwh, reading_id, unit_of
+from meterwise.functions.energy import est_kwh, reading_id, slot_id, unit_of
 from meterwise.operators import billing as billing_ops
 from meterwise.operators.forecast import stored_forecast
 from meterwise.operators.readings import by_meter, deduplicated_readings, latest_delivery, valid_readings, with_kwh
-from meterwise.operators.store import Warehouse, keep_latest
+from meterwise.operators.store import Warehouse
+from meterwise.operators.timeline import one_timeline
 from meterwise.plans.common import DEFAULT_AS_OF, regions, ts
 from meterwise.plans.rates import pair_standing_charges
 from meterwise.sources.pages import latest_page_readings, parse_pages
-from meterwise.sources.payloads import TARIFF_MAPS, parse_agreements, product_detail
+from meterwise.sources.payloads import TARIFF_MAPS, first_tariff_code, parse_agreements, product_detail
 from meterwise.sources.tables import Tables
 
 READINGS_KEY = ("mpxn", "period_from")
@@ -66,9 +71,28 @@ def ingest_readings(warehouse: Warehouse, landed: DataFrame, job_name: str = "re
     checked = reading_rejects(landed)
     warehouse.quarantine(job_name, "consumption", checked.filter(F.col("reason").isNotNull()), READINGS_KEY)
     rows = keyed_readings(checked.filter(F.col("reason").isNull()).drop("reason"))
+    return upsert_readings(warehouse, rows)
+
+
+def upsert_readings(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Upsert keyed readings (latest delivery wins) and log the meter days that they touch.
+
+    The log tells the next summary refresh which old days to compute again. Before the first
+    refresh there is nothing to log: it looks at all days.
+    """
+    if warehouse.exists("summary_refreshes"):
+        rows = warehouse.stage(rows)
+        days = rows.select("mpxn", local_date("period_from").alias("date")).distinct()
+        warehouse.append("touched_days", days.withColumn("logged_at", F.lit(time.time_ns() // 1000)), uuid.uuid4().hex)
     return warehouse.merge("readings", rows, READINGS_KEY, READING_ORDER, by_date="period_from")
 
 
+def current_readings(warehouse: Warehouse, t: Tables) -> DataFrame:
+    """The readings that summaries and bills count: those of the warehouse, else the landed ones."""
+    stored = warehouse.read("readings", schemas.READINGS)
+    return stored if stored is not None else t.consumption
+
+
 def readings_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Validate landed readings, derive kWh and unit, and upsert them (latest delivery wins)."""
     wh = _wh(spark, warehouse)
@@ -83,9 +107,9 @@ def consumption_backfill(
     """Fill and correct the stored readings of the retention window from re-fetched pages.
 
     A fetched reading counts when its half-hour is missing, or when it is newer
-    than the stored one (or as new, with a larger value). Folders without such a
+    than the stored one (or as new, with a larger value). Partitions without such a
     reading are not written, so a warehouse that is kept by day leaves all
-    unchanged days alone. Bad pages and readings are quarantined. A warehouse
+    unchanged days alone. The next summary refresh computes the changed days again. Bad pages and readings are quarantined. A warehouse
     without readings ingests the landed ones first.
     """
     wh = warehouse if warehouse is not None else Warehouse.scratch(spark, period="day")
@@ -93,7 +117,7 @@ def consumption_backfill(
     since = F.date_trunc("day", ts(as_of) - F.make_interval(days=F.lit(retention_days)))
 
     def body() -> DataFrame:
-        stored = wh.read("readings")
+        stored = wh.read("readings", schemas.READINGS)
         if stored is None:
             stored = ingest_readings(wh, t.consumption)
         pages, bad = parse_pages(t.reading_pages)
@@ -108,8 +132,7 @@ def consumption_backfill(
         news = rows.join(known, list(READINGS_KEY), "left").filter(
             F.col("_stored").isNull() | (F.struct(*READING_ORDER) > F.col("_stored"))
         ).drop("_stored")
-        changes = wh.replace("consumption_backfill_changes", news)
-        return wh.merge("readings", changes, READINGS_KEY, updates_win=True, by_date="period_from")
+        return upsert_readings(wh, wh.stage(news))
 
     return wh.run_job("consumption_backfill", body)
 
@@ -150,10 +173,10 @@ def summary_rows(rd: DataFrame) -> DataFrame:
     )
 
 
-def refresh_rows(t: Tables, summary: DataFrame, as_of, window_days: int = 14) -> DataFrame:
+def refresh_rows(readings: DataFrame, summary: DataFrame, as_of, window_days: int = 14) -> DataFrame:
     """Summary rows to write at ``as_of``: the trailing window always, older days only if missing."""
     a = ts(as_of)
-    landed = t.consumption.select("account_id", "mpxn", "energy", "period_from", "raw_value", "landed_at").filter(
+    landed = readings.select("account_id", "mpxn", "energy", "period_from", "raw_value", "landed_at").filter(
         F.col("period_from") < a
     ).withColumn("date", local_date("period_from"))
     is_recent = F.col("date") > F.date_sub(local_date(a), window_days)
@@ -166,8 +189,30 @@ def refresh_rows(t: Tables, summary: DataFrame, as_of, window_days: int = 14) ->
     return summary_rows(with_kwh(deduplicated_readings(wanted.drop("date"))))
 
 
+def touched_rows(wh: Warehouse, as_of, since_day: dt.date, since_log: int, window_days: int = 14) -> DataFrame:
+    """Summary rows of the trailing window and of older days whose readings changed since the last refresh.
+
+    ``since_day`` is the local day of the last refresh: the window reaches back to it at least.
+    Only the partitions that hold these days are read.
+    """
+    spark, a = wh.spark, ts(as_of)
+    today = spark.range(1).select(local_date(a)).first()[0]
+    first = min(today - dt.timedelta(days=window_days - 1), since_day)
+    log = wh.read("touched_days")
+    old = spark.createDataFrame([], "mpxn string, date date") if log is None else (
+        log.filter((F.col("logged_at") > since_log) & (F.col("date") < F.lit(first))).select("mpxn", "date").distinct())
+    old = wh.stage(old)
+    # One value per calendar day at most; a local day may begin on the evening before in UTC.
+    days = {r[0] for r in old.select("date").distinct().collect()} | {first + dt.timedelta(days=k) for k in range((today - first).days + 1)}
+    stored = wh.read("readings", schemas.READINGS, days | {d - dt.timedelta(days=1) for d in days})
+    dated = stored.filter(F.col("period_from") < a).withColumn("date", local_date("period_from"))
+    recent = F.col("date") >= F.lit(first)
+    wanted = dated.filter(recent).unionByName(dated.filter(~recent).join(old, ["mpxn", "date"], "left_semi").select(*dated.columns))
+    return summary_rows(with_kwh(wanted))
+
+
 def _summary_table(wh: Warehouse, t: Tables) -> DataFrame:
-    stored = wh.read("daily_consumption_summary")
+    stored = wh.read("daily_consumption_summary", schemas.DAILY_CONSUMPTION_SUMMARY)
     return stored if stored is not None else t.daily_consumption_summary
 
 
@@ -181,13 +226,26 @@ def _upsert_summary(wh: Warehouse, t: Tables, rows: DataFrame) -> None:
 def summary_refresh(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Recompute the trailing 14 local days and any older missing day, then upsert them."""
+    """Recompute the trailing 14 local days and any older missing day, then upsert them.
+
+    In a warehouse with readings, refreshes after the first one read only the trailing days
+    and older ones whose readings have changed since; these are computed again.
+    """
     wh = _wh(spark, warehouse)
     t = Tables(spark, data_dir)
 
     def body() -> DataFrame:
-        rows = wh.replace("summary_refresh_rows", refresh_rows(t, _summary_table(wh, t), as_of))
+        began = time.time_ns() // 1000
+        last = wh.read("summary_refreshes")
+        if last is None:
+            rows = wh.stage(refresh_rows(current_readings(wh, t), _summary_table(wh, t), as_of))
+        else:
+            day, log = last.agg(F.max("day"), F.max("log_read")).first()
+            rows = wh.stage(touched_rows(wh, as_of, day, log))
         _upsert_summary(wh, t, rows)
+        if wh.exists("readings"):
+            done = spark.range(1).select(local_date(ts(as_of)).alias("day"), F.lit(began).alias("log_read"))
+            wh.append("summary_refreshes", done, str(began))
         return rows
 
     return wh.run_job("summary_refresh", body)
@@ -214,7 +272,7 @@ def summary_backfill(
         since = F.date_trunc("day", a) - F.make_interval(days=F.lit(days))
         rd = rd.filter((F.col("period_from") >= since) & (F.col("period_from") < a))
         rd = rd.withColumn("kwh", est_kwh("energy", "raw_value"))
-        rows = wh.replace("summary_backfill_rows", summary_rows(rd))
+        rows = wh.stage(summary_rows(rd))
         _upsert_summary(wh, t, rows)
         return rows
 
@@ -230,7 +288,7 @@ def retention_prune(
     """Drop readings and closed rates older than the cutoff; report deleted and kept rows per table.
 
     cutoff = midnight UTC of the UTC date of (as_of - retention_days). Readings are
-    kept by date, so old ones go as whole folders. Open-ended rates, agreements and
+    kept by date, so old ones go as whole partitions. Open-ended rates, agreements and
     daily summaries are never pruned.
     """
     wh = _wh(spark, warehouse)
@@ -251,8 +309,8 @@ def retention_prune(
                 F.count(F.when(~old, 1)).alias("kept_rows"),
             )
 
-        report = wh.replace(
-            "retention_report", counts(cons, "consumption", old_reading).unionByName(
+        report = wh.stage(
+            counts(cons, "consumption", old_reading).unionByName(
                 counts(rates, "product_rate", old_rate))
         )
         first_kept = spark.range(1).select(F.to_date(cutoff)).first()[0]
@@ -338,30 +396,56 @@ def catalogue_sync(spark: SparkSession, data_dir: str, region: str = "C", wareho
     return wh.run_job("catalogue_sync", lambda: wh.merge("product", rows, ("product_code",), updates_win=True))
 
 
-def sync_rates(wh: Warehouse, t: Tables) -> DataFrame:
-    """Pair landed charges into rate rows, audit unmatched ones, and upsert by id."""
-    paired, unmatched, rejected = pair_standing_charges(t.tariff_charges)
+def sync_rates(wh: Warehouse, t: Tables, charges: DataFrame) -> DataFrame:
+    """Pair landed charges into rate rows, audit unmatched ones, and store the rates.
+
+    The stored rates of a product and region never overlap. Where windows do, the
+    newest fetch counts, then the later start; stored rates keep what no landed window covers.
+    """
+    paired, unmatched, rejected = pair_standing_charges(charges)
     wh.quarantine("rate_pairing", "tariff_charges", rejected, ("tariff_code", "fetched_at", "position"))
-    wh.append("rate_pairing_audit", unmatched.withColumn("reason", F.lit("no covering standing charge")))
-    newest = keep_latest(paired, ("id",), ("fetched_at",))
-    stored = newest.select("id", "product_code", "region", "valid_from", "valid_to", "unit_rate", "standing_charge")
-    wh.merge("product_rate", stored, ("id",), updates_win=True, base=t.product_rate)
+    wh.append("rate_pairing_audit", unmatched.withColumn("reason", F.lit("no covering standing charge")), wh.run_id)
+    paired = wh.stage(paired)
+    stored = wh.read("product_rate", schemas.PRODUCT_RATE)
+    stored = stored if stored is not None else t.product_rate
+    key = ["product_code", "region"]
+    synced = paired.select(*key).distinct()
+    known = stored.join(synced, key, "left_semi").select(*stored.columns, F.lit(None).cast("timestamp").alias("fetched_at"), F.lit("").alias("tariff_code"))
+    order = [F.desc_nulls_last("fetched_at"), F.desc("valid_from"), F.col("tariff_code")]
+    rates = one_timeline(paired.select(*known.columns).union(known), key, order)
+    # A rate that only part of its window is left of begins later.
+    rates = rates.withColumn("id", slot_id(F.concat("product_code", F.lit("_"), "region"), "valid_from"))
+    wh.replace("product_rate", stored.join(synced, key, "left_anti").select(*stored.columns).union(rates.select(*stored.columns)))
     return paired
 
 
 def rate_pairing_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Pair landed charges and upsert them into the stored rates (with audit and quarantine)."""
+    """Pair landed charges and store them as rates (with audit and quarantine)."""
     wh = _wh(spark, warehouse)
     t = Tables(spark, data_dir)
-    return wh.run_job("rate_pairing", lambda: sync_rates(wh, t))
+    return wh.run_job("rate_pairing", lambda: sync_rates(wh, t, t.tariff_charges))
+
+
+def synced_tariffs(agreements: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The tariffs whose rates are stored: tariff_code, own.
+
+    ``catalogue`` has the product_code, region and tariff_code of products on sale. The tariffs of
+    agreements come first: rates are stored by product and region, so a product that somebody in
+    a region has, or had, takes no rates from another of its tariffs. All other products are
+    there for comparison. Agreements of no length need no rates, but their products count as own.
+    """
+    region = F.substring("tariff_code", -1, 1)
+    own = agreements.select("product_code", region.alias("region"), "tariff_code", (F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))).alias("used"))
+    compared = catalogue.filter(F.col("tariff_code").isNotNull()).join(own.select("product_code", "region").distinct(), ["product_code", "region"], "left_anti")
+    return own.filter("used").select("tariff_code", F.lit(True).alias("own")).distinct().union(
+        compared.select("tariff_code", F.lit(False)).distinct())
 
 
 def pricing_sync(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Agreements, catalogue of sold import products, own and comparison rates in one job.
 
-    Rates are paired per tariff; a product whose landed charges yield no rate row
-    is reported as skipped instead of failing the job. Returns one row per step
-    with its row count, plus one row per skipped product.
+    Returns one row per step with its row count, and one per skipped product: one that no
+    landed charge of its tariffs gives a rate for. Its stored rates stay.
     """
     wh = _wh(spark, warehouse)
     t = Tables(spark, data_dir)
@@ -371,26 +455,23 @@ def pricing_sync(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
         reg = regions(t).select("region").filter(F.col("region").isNotNull()).distinct()
         p = product_detail(t.product).filter(F.col("direction") != "EXPORT")
         keys = F.array_distinct(F.concat(*[F.map_keys(n) for n in TARIFF_MAPS]))
-        sold = p.select("product_code", "display_name", "direction", F.explode(keys).alias("_key")).join(
-            reg.select(F.concat(F.lit("_"), F.col("region")).alias("_key")), "_key", "left_semi"
-        ).select("product_code", "display_name", "direction").distinct()
-        catalogue = wh.merge("product", sold, ("product_code",), updates_win=True)
-        paired = sync_rates(wh, t)
-        wanted = agr.select("product_code").union(catalogue.select("product_code")).distinct()
-        skipped = wanted.join(paired.select("product_code").distinct(), "product_code", "left_anti").join(
-            t.tariff_charges.select("product_code").distinct(), "product_code", "left_semi"
-        )
-        steps = [
-            agr.agg(F.lit("agreements").alias("step"), F.count(F.lit(1)).alias("rows")),
-            catalogue.agg(F.lit("catalogue").alias("step"), F.count(F.lit(1)).alias("rows")),
-            paired.agg(F.lit("rates").alias("step"), F.count(F.lit(1)).alias("rows")),
-        ]
-        out = steps[0].unionByName(steps[1]).unionByName(steps[2]).withColumn(
-            "product_code", F.lit(None).cast("string")
-        )
-        skipped_rows = skipped.select(F.lit("skipped product").alias("step"), F.lit(0).cast("long").alias("rows"),
-                                      "product_code")
-        return out.unionByName(skipped_rows)
+        sold = p.select("product_code", "display_name", "direction", TARIFF_MAPS[0], F.explode(keys).alias("_key")).join(
+            reg.select("region", F.concat(F.lit("_"), F.col("region")).alias("_key")), "_key")
+        products = sold.select("product_code", "display_name", "direction").distinct()
+        catalogue = wh.merge("product", products, ("product_code",), updates_win=True)
+        tariffs = wh.stage(synced_tariffs(
+            agr, sold.select("product_code", "region", first_tariff_code(F.col(TARIFF_MAPS[0]), F.col("_key")).alias("tariff_code"))))
+        charges = t.tariff_charge_updates.join(tariffs.select("tariff_code"), "tariff_code", "left_semi")
+        paired = sync_rates(wh, t, charges)
+        skipped = charges.select("product_code").distinct().join(paired.select("product_code").distinct(), "product_code", "left_anti")
+        rates = paired.join(tariffs, "tariff_code")
+
+        def step(name: str, rows: DataFrame) -> DataFrame:
+            return rows.agg(F.lit(name).alias("step"), F.count("*").alias("rows"), F.lit(None).cast("string").alias("product_code"))
+
+        out = step("agreements", agr).union(step("catalogue", catalogue)).union(
+            step("own rates", rates.filter("own"))).union(step("comparison rates", rates.filter("not own")))
+        return out.union(skipped.select(F.lit("skipped product"), F.lit(0).cast("long"), "product_code"))
 
     return wh.run_job("pricing_sync", body)
 
@@ -410,19 +491,22 @@ def forecast_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def billing_cost_forecast(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Append each account's actual-to-date and projected total to the forecast history."""
+    """Append each account's actual-to-date and projected total to the forecast history.
+
+    A run that is repeated for the same ``as_of`` replaces what it has appended.
+    """
     wh = _wh(spark, warehouse)
     t = Tables(spark, data_dir)
 
     def body() -> DataFrame:
-        # What earlier jobs of the warehouse have synced counts before the landed tables.
-        agreement, rates = (wh.read(n) or getattr(t, n) for n in ("agreement", "product_rate"))
+        # What earlier jobs of the warehouse have stored counts before the landed tables.
+        agreement, rates, forecast = (wh.read(n) or getattr(t, n) for n in ("agreement", "product_rate", "agile_forecast"))
         res = billing_ops.billing_forecast(
-            t.consumption, agreement, rates, regions(t), t.billing_options, t.agile_forecast, ts(as_of)
+            current_readings(wh, t), agreement, rates, regions(t), t.billing_options, forecast, ts(as_of)
         )
         wh.quarantine("cost_forecast", "billing_options", res.window_quarantine, ("account_id",))
         wh.quarantine("cost_forecast", "accounts", res.failures, ("account_id",))
-        wh.append("cost_forecast", res.forecast)
+        wh.append("cost_forecast", res.forecast, F.date_format("computed_at", "yyyyMMddHHmmssSSSSSS"))
         return wh.read("cost_forecast")
 
     return wh.run_job("cost_forecast", body)

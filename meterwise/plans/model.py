@@ -88,7 +88,7 @@ def daily_kwh_model(
     wh = warehouse or Warehouse.scratch(spark)
     t = Tables(spark, data_dir)
     feats = with_features(complete_daily_labels(t))
-    feats = wh.replace("daily_kwh_features", feats)
+    feats = wh.stage(feats)
     train = feats.filter(F.col("_rank_from_end") > held_out_days)
     weights = fit(train)
     model = spark.createDataFrame([tuple(weights)], ", ".join(f"{f} double" for f in FEATURES))

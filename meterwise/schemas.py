@@ -199,6 +199,7 @@ TABLES: dict[str, StructType] = {
     "product": PRODUCT,
     "product_rate": PRODUCT_RATE,
     "tariff_charges": TARIFF_CHARGES,
+    "tariff_charge_updates": TARIFF_CHARGES,
     "agile_forecast": AGILE_FORECAST,
     "billing_options": BILLING_OPTIONS,
     "daily_consumption_summary": DAILY_CONSUMPTION_SUMMARY,

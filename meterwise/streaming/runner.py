@@ -63,8 +63,6 @@ def once_per_batch(warehouse: Warehouse, name: str, batch_id: int, write: Callab
 
     ``write`` must replace what a stopped run may have left of the same batch.
     """
-    path = f"{warehouse.root}/{name}/batch={batch_id}"
-    p, fs = warehouse._fs(f"{path}/_SUCCESS")
-    if fs.exists(p):
-        return
-    write(path)
+    folder = f"{name}/batch={batch_id}"
+    if not warehouse.written(folder):
+        write(warehouse.path(folder))

@@ -136,7 +136,6 @@ def test_an_upsert_writes_only_the_days_it_touches(spark):
     assert sorted((r.mpxn, r.period_from.day) for r in got.collect()) == [("1", 1), ("1", 2), ("1", 3), ("2", 2)]
     after = files_of(wh, "readings")
     assert {f.split("starts=")[1][:10] for f in before - after} == {"2026-02-02"} == {f.split("starts=")[1][:10] for f in after - before}
-    assert [f.split("starts=")[1] for f in wh.unused_folders("readings")] == ["2026-02-02"]
 
 
 def test_retention_drops_whole_days_without_writing(spark):

@@ -25,6 +25,8 @@ from meterwise.session import prepare, scratch_dir
 
 #: Partition of a table's first file, which has its columns and no rows; logs have it in another one.
 COLUMNS, LOG_COLUMNS = "starts=1900-01-01", "part=none"
+#: Tables with one row a day, kept by month: they are a 48th as large as readings.
+MONTHLY = ("daily_consumption_summary", "daily_summary", "daily_cost")
 #: Partition of the rows of tables without a date.
 WHOLE = "1900-01-02"
 
@@ -97,13 +99,17 @@ class Warehouse:
             files.delete(where, True)
 
     # -- tables ------------------------------------------------------------------
-    def _starts(self, column: str | None):
-        return F.lit(WHOLE).cast("date") if column is None else F.to_date(F.date_trunc(self.period, column))
+    def _period(self, name: str) -> str:
+        return "month" if name in MONTHLY else self.period
 
-    def _start(self, date: dt.date) -> dt.date:
-        if self.period == "month":
+    def _starts(self, name: str, column: str | None) -> Column:
+        return F.lit(WHOLE).cast("date") if column is None else F.to_date(F.date_trunc(self._period(name), column))
+
+    def _start(self, name: str, date: dt.date) -> dt.date:
+        period = self._period(name)
+        if period == "month":
             return date.replace(day=1)
-        return date - dt.timedelta(days=date.weekday()) if self.period == "week" else date
+        return date - dt.timedelta(days=date.weekday()) if period == "week" else date
 
     def read(self, name: str, schema: StructType | None = None, dates: Collection[dt.date] | None = None) -> DataFrame | None:
         """A table or log, or None when it does not exist; only the partitions that hold ``dates``, if given."""
@@ -114,7 +120,7 @@ class Warehouse:
         else:
             found = self.spark.read.schema(StructType([*schema.fields]).add("starts", DateType())).parquet(self.path(name))
         if dates is not None:
-            found = found.filter(F.col("starts").isin(sorted({self._start(d) for d in dates})) if dates else F.lit(False))
+            found = found.filter(F.col("starts").isin(sorted({self._start(name, d) for d in dates})) if dates else F.lit(False))
         return found.drop("starts", "part")
 
     def _create(self, name: str, columns: StructType, partition: str = COLUMNS) -> None:
@@ -125,7 +131,7 @@ class Warehouse:
     def _overwrite(self, name: str, df: DataFrame, by_date: str | None) -> None:
         """Write ``df`` in place of the partitions that its rows fall into."""
         # Rebalancing gathers a partition's rows in few files and splits a large one over several tasks.
-        dated = df.withColumn("starts", self._starts(by_date)).hint("rebalance", "starts")
+        dated = df.withColumn("starts", self._starts(name, by_date)).hint("rebalance", "starts")
         dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("starts").parquet(self.path(name))
 
     def _clear(self, name: str, columns: StructType, starts: dt.date) -> None:
@@ -143,7 +149,7 @@ class Warehouse:
             self._overwrite(name, df, by_date)
         else:
             held = self.stage(df)
-            written = {r[0] for r in held.select(self._starts(by_date)).distinct().collect()}
+            written = {r[0] for r in held.select(self._starts(name, by_date)).distinct().collect()}
             for starts in sorted(self._partitions(name) - written):
                 self._clear(name, df.schema, starts)
             self._overwrite(name, held, by_date)
@@ -165,7 +171,7 @@ class Warehouse:
         stored = self.read(name)
         if stored is None:
             return
-        old, border = self._partitions(name, first_kept), self._start(first_kept)
+        old, border = self._partitions(name, first_kept), self._start(name, first_kept)
         if border in old:
             rows = self.stage(self.read(name, stored.schema, [first_kept]).filter(F.col(by_date) >= F.lit(first_kept)))
             if not rows.isEmpty():
@@ -201,7 +207,7 @@ class Warehouse:
             updates = self.stage(updates)
             if by_date is not None:
                 # One value per calendar day at most.
-                touched = {r[0] for r in updates.select(self._starts(by_date)).distinct().collect()}
+                touched = {r[0] for r in updates.select(self._starts(name, by_date)).distinct().collect()}
                 stored = self.read(name, stored.schema, touched)
         old = stored if stored is not None else base
         combined = updates.withColumn("_seq", F.lit(1))

@@ -11,7 +11,7 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
@@ -100,6 +100,30 @@ def readings_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return wh.run_job("consumption_refresh", lambda: ingest_readings(wh, t.consumption))
 
 
+def stored_readings(wh: Warehouse, t: Tables) -> DataFrame:
+    """The readings table of the warehouse; landed readings are ingested first if it has none."""
+    stored = wh.read("readings", schemas.READINGS)
+    return stored if stored is not None else ingest_readings(wh, t.consumption)
+
+
+def fetched_news(wh: Warehouse, t: Tables, stored: DataFrame, since: Column | None = None) -> DataFrame:
+    """Re-fetched readings (from ``since`` on) that ``stored`` lacks or has an older value of.
+
+    Bad pages and readings are quarantined. Column ``stored_kwh`` has the replaced value.
+    """
+    recent = F.lit(True) if since is None else F.col("period_from") >= since
+    pages, bad = parse_pages(t.reading_pages)
+    wh.quarantine("consumption_backfill", "reading_pages", bad, ("page_id", "result_index"))
+    fetched = latest_page_readings(pages).filter(recent)
+    checked = reading_rejects(fetched.withColumnRenamed("fetched_at", "landed_at"))
+    wh.quarantine("consumption_backfill", "reading_pages", checked.filter(F.col("reason").isNotNull()), READINGS_KEY)
+    rows = keyed_readings(checked.filter(F.col("reason").isNull()).drop("reason", "page_id"))
+    known = stored.filter(recent).select(*READINGS_KEY, F.struct(*READING_ORDER).alias("_stored"), F.col("est_kwh").alias("stored_kwh"))
+    news = rows.join(known, list(READINGS_KEY), "left").filter(
+        F.col("_stored").isNull() | (F.struct(*READING_ORDER) > F.col("_stored")))
+    return wh.stage(news.drop("_stored"))
+
+
 def consumption_backfill(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, retention_days: int = 45,
     warehouse: Warehouse | None = None,
@@ -117,22 +141,8 @@ def consumption_backfill(
     since = F.date_trunc("day", ts(as_of) - F.make_interval(days=F.lit(retention_days)))
 
     def body() -> DataFrame:
-        stored = wh.read("readings", schemas.READINGS)
-        if stored is None:
-            stored = ingest_readings(wh, t.consumption)
-        pages, bad = parse_pages(t.reading_pages)
-        wh.quarantine("consumption_backfill", "reading_pages", bad, ("page_id", "result_index"))
-        fetched = latest_page_readings(pages).filter(F.col("period_from") >= since)
-        checked = reading_rejects(fetched.withColumnRenamed("fetched_at", "landed_at"))
-        wh.quarantine("consumption_backfill", "reading_pages", checked.filter(F.col("reason").isNotNull()), READINGS_KEY)
-        rows = keyed_readings(checked.filter(F.col("reason").isNull()).drop("reason", "page_id"))
-        known = stored.filter(F.col("period_from") >= since).select(
-            *READINGS_KEY, F.struct(*READING_ORDER).alias("_stored")
-        )
-        news = rows.join(known, list(READINGS_KEY), "left").filter(
-            F.col("_stored").isNull() | (F.struct(*READING_ORDER) > F.col("_stored"))
-        ).drop("_stored")
-        return upsert_readings(wh, wh.stage(news))
+        stored = stored_readings(wh, t)
+        return upsert_readings(wh, fetched_news(wh, t, stored, since).drop("stored_kwh"))
 
     return wh.run_job("consumption_backfill", body)
 

@@ -3,14 +3,14 @@
 Features per meter and day use only earlier complete days of that meter: the
 mean of the previous 7 and 28 complete days, the previous complete day, and the
 same weekday one week earlier. The model is a non-negative blend of these
-features whose weights minimise mean absolute error on the training days. The
-weight grid contains the plain 7-day mean, so on the training days the chosen
-blend is never worse than that projection. Training, scoring and the weight
+features whose weights minimise the absolute error over all days before the month
+they are used in, or the plain 7-day mean where no blend was clearly better on those days. Training, scoring and the weight
 search are Spark aggregations over all meters at once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -70,34 +70,43 @@ def _blend(weights: tuple[float, ...]):
     return F.greatest(expr, F.lit(0.0))
 
 
-def fit(train: DataFrame) -> tuple[float, ...]:
-    """Weights with the lowest training MAE (one aggregation over all candidates)."""
+def fit(days: DataFrame) -> dict[dt.date, tuple[float, ...]]:
+    """For each month, the blend that did best on all earlier days of all meters.
+
+    A blend replaces the plain 7-day mean only if its error was lower by two standard errors. One
+    aggregation compares every candidate with the plain mean: a row for each calendar month.
+    """
     grid = weight_grid()
     y = F.col("total_kwh").cast("double")
-    errors = train.agg(*[F.avg(F.abs(_blend(w) - y)).alias(f"e{i}") for i, w in enumerate(grid)]).first()
-    if errors is None or errors[0] is None:
-        return tuple(1.0 if f == "mean7" else 0.0 for f in FEATURES)
-    best = min(range(len(grid)), key=lambda i: (errors[i], i))
-    return grid[best]
+    more = [F.abs(_blend(w) - y) - F.abs(F.col("mean7") - y) for w in grid]
+    sums = [F.sum(m).alias(f"s{i}") for i, m in enumerate(more)] + [F.sum(m * m).alias(f"q{i}") for i, m in enumerate(more)]
+    months = sorted(days.groupBy(F.trunc("date", "month").alias("month")).agg(F.count("*").alias("n"), *sums).collect())
+    weights, so_far = {}, [0.0] * (1 + 2 * len(grid))
+    for month, *row in months:
+        n, total, squares = max(so_far[0], 1), so_far[1 : len(grid) + 1], so_far[len(grid) + 1 :]
+        bound = [t / n + 2 * (max(q / n - (t / n) ** 2, 0) / n) ** 0.5 for t, q in zip(total, squares)]
+        best = min(range(len(grid)), key=bound.__getitem__)
+        weights[month] = grid[best] if bound[best] < 0 else tuple(float(f == "mean7") for f in FEATURES)
+        so_far = [a + b for a, b in zip(so_far, row)]
+    return weights
 
 
 def daily_kwh_model(
     spark: SparkSession, data_dir: str, held_out_days: int = HELD_OUT_DAYS, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Predict each meter's last ``held_out_days`` complete days from earlier days; save the model."""
+    """Predict each meter's last ``held_out_days`` complete days from earlier days; save the model.
+
+    The weights used in a month are learnt from days before it, of all meters.
+    """
     wh = warehouse or Warehouse.scratch(spark)
-    t = Tables(spark, data_dir)
-    feats = with_features(complete_daily_labels(t))
-    feats = wh.stage(feats)
-    train = feats.filter(F.col("_rank_from_end") > held_out_days)
-    weights = fit(train)
-    model = spark.createDataFrame([tuple(weights)], ", ".join(f"{f} double" for f in FEATURES))
-    wh.replace("daily_kwh_model", model)
-    test = feats.filter(F.col("_rank_from_end") <= held_out_days)
+    feats = wh.stage(with_features(complete_daily_labels(Tables(spark, data_dir))))
+    names = ", ".join(f"{f} double" for f in FEATURES)
+    model = wh.replace("daily_kwh_model", spark.createDataFrame([(m, *w) for m, w in fit(feats).items()], f"month date, {names}"))
+    used = model.select("month", *[F.col(f).alias(f"_{f}") for f in FEATURES])
+    test = feats.filter(F.col("_rank_from_end") <= held_out_days).withColumn("month", F.trunc("date", "month")).join(F.broadcast(used), "month")
+    blend = sum((F.col(f"_{f}") * F.col(f) for f in FEATURES), F.lit(0.0))
     return test.select(
-        "mpxn", "date", F.col("total_kwh").cast("decimal(18,5)").alias("actual_kwh"),
-        _blend(weights).alias("predicted_kwh"),
-    )
+        "mpxn", "date", F.col("total_kwh").cast("decimal(18,5)").alias("actual_kwh"), F.greatest(blend, F.lit(0.0)).alias("predicted_kwh"))
 
 
 def baseline_error(predictions: DataFrame, features: DataFrame) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.functions.calendar import expected_slots, local_date
+from meterwise.functions.calendar import expected_slots, local_date, local_midnight
 from meterwise.functions.energy import est_kwh
 from meterwise.operators.forecast import stored_forecast
 from meterwise.operators.pricing import priced_readings
-from meterwise.operators.readings import latest_delivery, valid_readings
+from meterwise.operators.readings import daily_totals, latest_delivery, valid_readings, with_kwh
 from meterwise.operators.regions import account_region
 from meterwise.operators.store import Warehouse
 from meterwise.plans.jobs import READINGS_KEY, READING_ORDER, keyed_readings, reading_rejects
@@ -155,6 +157,54 @@ def daily_cost_stream_updates(
     return out
 
 
+#: Days after which a meter day's use is final.
+SETTLING_DAYS = 14
+
+
+def settled_days_stream(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, source: DataFrame | None = None
+) -> DataFrame:
+    """Publish each meter day's final use once ``SETTLING_DAYS`` have passed since it ended.
+
+    Time passes as deliveries land: a day is due once any row has landed at or after its deadline.
+    Deliveries that landed later never count. Those that landed in time count even if the
+    stream meets them after the day was published, so neither the order of rows nor a restart changes
+    the result.
+    """
+    wh = warehouse or Warehouse.scratch(spark)
+    stream = source if source is not None else _source(spark, data_dir, "consumption")
+    deadline = local_midnight(F.date_add("date", SETTLING_DAYS + 1))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        wh.append("settling_progress", batch.agg(F.lit(batch_id).alias("batch"), F.max("landed_at").alias("landed_at")), str(batch_id))
+        # A repeated batch must find the progress that was made before it.
+        latest, earlier = wh.read("settling_progress").agg(
+            F.max("landed_at"), F.max(F.when(F.col("batch") < batch_id, F.col("landed_at")))).first()
+        if latest is None:
+            return
+        in_time = valid_readings(batch).withColumn("date", local_date("period_from")).filter(F.col("landed_at") <= deadline)
+        rows = wh.stage(latest_delivery(in_time).withColumn("date", local_date("period_from")))
+        wh.merge("settling_readings", rows.drop("date"), READINGS_KEY, READING_ORDER, by_date="period_from")
+        # The last day that is due, now and before this batch.
+        due, was_due = spark.range(1).select(*[
+            F.date_sub(local_date(F.lit(at).cast("timestamp")), SETTLING_DAYS + 1) for at in (latest, earlier)]).first()
+        touched = rows.filter(F.col("date") <= F.lit(due)).select("mpxn", "date").distinct()
+        newly = (F.col("date") <= F.lit(due)) & (F.lit(True) if was_due is None else F.col("date") > F.lit(was_due))
+        # One value per calendar day at most; a local day may begin on the evening before in UTC.
+        dates = {r[0] for r in touched.select("date").distinct().collect()}
+        if was_due is not None:
+            dates |= {was_due + dt.timedelta(days=k + 1) for k in range((due - was_due).days)}
+        state = wh.read("settling_readings", dates=None if was_due is None else dates | {d - dt.timedelta(days=1) for d in dates})
+        dated = state.withColumn("date", local_date("period_from"))
+        final = dated.filter(newly).unionByName(dated.filter(~newly).join(touched, ["mpxn", "date"], "left_semi").select(*dated.columns))
+        days = daily_totals(with_kwh(final.drop("date"))).select("mpxn", "date", "total_kwh", "slots", "expected_slots", "complete")
+        wh.merge("settled_days", days, ("mpxn", "date"), updates_win=True, by_date="date")
+
+    run_until_drained(stream, handle, f"{wh.root}/_checkpoints/settled_days_stream", "settled_days_stream")
+    columns = "mpxn string, date date, total_kwh decimal(18,5), slots bigint, expected_slots int, complete boolean"
+    return wh.read("settled_days") or spark.createDataFrame([], columns)
+
+
 def forecast_stream_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, source: DataFrame | None = None
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from meterwise.plans.common import readings
 from meterwise.sources.tables import Tables
 
 FEATURES = ("mean7", "mean28", "same_weekday", "previous")
-GRID_STEPS = 10
+GRID_STEPS = 5
 HELD_OUT_DAYS = 14
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.calendar import expected_slots, local_date, local_midnight, local_noon
@@ -221,22 +221,21 @@ def remaining_cost_tou(
     """Remaining cost for half-hourly tariffs: mean kWh spread over forecast and tiled slots.
 
     variable = sum over the region's slots in ``[as_of, end of period)`` of
-    (mean kWh / 48) x rate. Forecasts are tiled up to each period end, and slot sums computed, once per (region, period end),
-    not per meter. Returns ``(rows, failures)``.
+    (mean kWh / 48) x rate. Each region's forecast is tiled once, up to its latest period end, and
+    added up once for all period ends. Returns ``(rows, failures)``.
     """
     base = _projection_base(meters.filter(F.col("tariff_type") == "agile"), means, rates, as_of)
     slots = slot_prices(forecast, as_of)
     ends = base.select("region", "period_end", "_end").distinct()
-    ends = ends.withColumn("_tiling", F.concat_ws("|", "region", "period_end"))
-    own = slots.join(ends.select("region", "_tiling"), "region").drop("region").withColumnRenamed("_tiling", "region")
-    tiled = tile(own, ends.select(F.col("_tiling").alias("region"), F.col("period_end").alias("target_end")))
-    every = own.select("region", "period_from", "rate").unionByName(tiled.select("region", "period_from", "rate"))
-    sums = (
-        ends.join(every.withColumnRenamed("region", "_tiling"), "_tiling", "inner")
-        .filter((F.col("period_from") >= as_of) & (F.col("period_from") < F.col("_end")))
-        .groupBy("region", "_end")
-        .agg(F.count(F.lit(1)).alias("slots"), F.sum("rate").alias("_rate_sum"))
-    )
+    tiled = tile(slots, ends.groupBy("region").agg(F.max("period_end").alias("target_end")))
+    every = slots.select("region", "period_from", "rate").unionByName(tiled.select("region", "period_from", "rate"))
+    # Sums from as_of up to each day's end, so a period's price is one lookup. A region has few slots.
+    by_day = every.filter(F.col("period_from") >= as_of).groupBy("region", local_date("period_from").alias("period_end")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rate").alias("_rate"))
+    running = ends.unionByName(by_day, allowMissingColumns=True)
+    up_to = Window.partitionBy("region").orderBy("period_end").rangeBetween(Window.unboundedPreceding, 0)
+    sums = running.withColumn("slots", F.sum("_n").over(up_to)).withColumn("_rate_sum", F.sum("_rate").over(up_to)).filter(
+        F.col("_end").isNotNull()).select("region", "_end", "slots", "_rate_sum")
     has_forecast = slots.select("region").distinct().withColumn("_fc", F.lit(True))
     b = base.join(sums, ["region", "_end"], "left").join(has_forecast, "region", "left")
     ok = F.col("_fc").isNotNull() & F.col("unit_rate").isNotNull()

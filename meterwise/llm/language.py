@@ -8,9 +8,9 @@ the fewest bits, phrases times the cost of pointing at one, wins.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,45 +22,60 @@ from meterwise.llm.words import slices
 
 #: A language is learned from this many documents at most, and this many characters of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 150, 300
-#: Letters that are told apart; rarer ones count as unknown.
-MOST_LETTERS = 120
-#: Letters of a document that are parsed in one go; a phrase ends where the next go starts.
+#: Size of the model that every task holds; with more languages, each is learned from less text.
+MODEL_BYTES = 256 << 20
+#: Bytes of a document that are parsed in one go; a phrase ends where the next go starts.
 STRETCH = 1024
 UNKNOWN = "und"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``steps[state * letters + letter]`` is the next state times 2, plus 1 if a phrase ended before the letter."""
+    """``steps[state * (len(letters) + 2) + letter]`` is the next state times 2, plus 1 if a phrase ended before the letter.
+
+    A letter here is one byte of a letter's UTF-8 form, so that all scripts fit in a small table.
+    """
 
     names: list[str]
-    letters: dict[str, int]
+    letters: dict[int, int]
     roots: np.ndarray
     bits: np.ndarray
     steps: np.ndarray
 
 
-def _letter_codes(letters: dict[str, int]) -> np.ndarray:
-    """By code point: 0 between words, a letter's number, or the last number for other letters."""
-    codes = np.zeros(0x110000, np.uint8)
-    codes[[c for c in range(0x110000) if chr(c).isalpha()]] = len(letters) + 1
-    for letter, number in letters.items():
-        for form in {letter, letter.upper()}:
-            if len(form) == 1:
-                codes[ord(form)] = number
+@cache
+def _is_letter() -> np.ndarray:
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
+
+
+def _letter_codes(letters: dict[int, int]) -> np.ndarray:
+    """By byte: 0 between words, a known byte's number, or the last number for other bytes."""
+    codes = np.full(256, len(letters) + 1, np.uint8)
+    codes[list(letters)] = list(letters.values())
+    codes[ord(" ")] = 0
     return codes
 
 
-def _coded(texts: list[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Letters of all texts with one 0 after each word, and where each text starts (and the last ends)."""
+def _letter_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case letters of all texts in UTF-8 with one space after each word, and where each text starts (and the last ends)."""
+    texts = [t.lower() for t in texts]
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
     at = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
-    out = codes[points]
-    kept = out > 0
-    kept[1:] |= out[:-1] > 0
-    edges = at[(at > 0) & (at < len(out))]
-    kept[edges] = out[edges] > 0
-    return out[kept], np.concatenate(([0], np.cumsum(kept)))[at]
+    letter = _is_letter()[points]
+    kept = letter.copy()
+    kept[1:] |= letter[:-1]
+    edges = at[(at > 0) & (at < len(points))]
+    kept[edges] = letter[edges]
+    points = np.where(letter, points, ord(" "))[kept].astype("<u4")
+    sizes = 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)
+    starts = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(kept)))[at]]
+    return np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8), starts
+
+
+def _coded(texts: list[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of ``_letter_bytes``, and where each text starts (and the last ends)."""
+    data, at = _letter_bytes(texts)
+    return codes[data], at
 
 
 def suffix_automaton(text: np.ndarray, letters: int) -> np.ndarray:
@@ -100,7 +115,8 @@ def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, char
     """A model from ``labelled`` (text, lang); null if no text with a letter has a language.
 
     The sample is bounded: of each language ``documents`` texts in a random but fixed order, and
-    ``chars`` characters of each, from its middle.
+    ``chars`` characters of each, from its middle. All languages together make a model of up to
+    ``MODEL_BYTES``.
     """
     known = labelled.filter("lang is not null").select(
         "lang", F.substring("text", F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - chars // 2), F.lit(chars)).alias("text"), F.xxhash64("text").alias("tie"))
@@ -111,12 +127,15 @@ def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, char
         texts.setdefault(row.lang, []).append(row.text)
     if not texts:
         return None
-    counts = Counter(c for some in texts.values() for t in some for c in t.lower() if c.isalpha())
-    letters = {c: i + 1 for i, (c, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:MOST_LETTERS])}
+    known = {lang: _letter_bytes([" ".join(some)])[0] for lang, some in texts.items()}
+    found = sorted(set(np.unique(np.concatenate(list(known.values()))).tolist()) - {ord(" ")})
+    letters = {byte: i + 1 for i, byte in enumerate(found)}
     codes, width, tables, roots, bits = _letter_codes(letters), len(letters) + 2, [], [], []
+    # An automaton has at most two states for each byte, and four bytes for each state and letter.
+    most = min(documents * chars, MODEL_BYTES // (len(texts) * width * 8))
     for lang in texts:
-        coded, _ = _coded([" ".join(texts[lang])], codes)
-        table = suffix_automaton(coded[coded < width - 1], width)
+        coded = codes[known[lang][:most]]
+        table = suffix_automaton(coded, width)
         root = sum(map(len, tables))
         # Where no move leads on, the phrase ends and the next one starts with this letter.
         again = np.where(table[0] >= 0, table[0], 0)

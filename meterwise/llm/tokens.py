@@ -55,7 +55,8 @@ class TextEncoder:
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         # Pieces in a row could spell an added token that has white space.
-        plain = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and self.tokenizer.normalizer is None
+        split = self.tokenizer.pre_tokenizer
+        plain = isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space and self.tokenizer.normalizer is None
         self.by_piece = plain and not any(re.search(r"\s", token) for token in added)
         self.known: dict[str, bytes] = {}
         # A token of a byte-level vocabulary is spelled with one character for each byte.

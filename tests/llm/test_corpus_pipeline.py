@@ -56,3 +56,11 @@ def test_documents_without_any_language_stay(spark):
     rows = [(1, "a clean text", None, "a"), (2, "12 34", None, "a"), (3, None, None, "b"), (4, "\u0447\u0438\u0441\u0442\u043e", None, "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.language(spark, docs, None).collect()) == [(1, None), (4, None)]
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["_id", "_hash", "text_hash", "kept", "row", "a.b"]
+    rows = [(i, "the very same text of some words", "en", "a", *names) for i in (1, 2)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    out = stages(spark, docs)
+    assert out["mixing"].columns == docs.columns and {tuple(r) for r in out["near duplicates"].collect()} == {rows[0]}

@@ -1,6 +1,7 @@
 """Language identification: phrases against a plain parse, and accuracy on texts not learned from."""
 
 import os
+import random
 
 import numpy as np
 from hypothesis import given, settings
@@ -44,3 +45,20 @@ def test_odd_rows(spark):
     assert got[:-1] == [(0, "de"), (1, "und"), (2, "und"), (3, "und"), (4, "en"), (4, "en"), (5, "de")] and got[-1][1] in ("de", "en")
     assert {r.lang_pred for r in identify_languages(docs, learn_languages(labelled.limit(0))).collect()} == {"und"}
     assert identify_languages(docs.limit(0), learn_languages(labelled)).collect() == []
+
+
+def test_many_scripts_are_told_apart(spark):
+    # Made-up words in 22 scripts; two languages share the Han script and two the Latin one.
+    starts = {"Latin": 0x61, "latin": 0x61, "Greek": 0x3B1, "Cyrillic": 0x430, "Armenian": 0x561, "Hebrew": 0x5D0, "Arabic": 0x627, "Devanagari": 0x915,
+              "Bengali": 0x995, "Gurmukhi": 0xA15, "Gujarati": 0xA95, "Oriya": 0xB15, "Telugu": 0xC15, "Kannada": 0xC95, "Malayalam": 0xD15, "Sinhala": 0xD9A,
+              "Thai": 0xE01, "Lao": 0xE94, "Georgian": 0x10D0, "Ethiopic": 0x1200, "Hiragana": 0x3041, "Hangul": 0xAC00, "Han": 0x4E00, "han": 0x4E00}
+    rng, rows = random.Random(6), []
+    for lang, start in starts.items():
+        letters = [chr(start + k) for k in range(2000 if start in (0x4E00, 0xAC00) else 16) if chr(start + k).isalpha()]
+        words = ["".join(rng.choices(letters, k=rng.randrange(2, 6))) for _ in range(80)]
+        rows += [(len(rows) + k, " ".join(rng.choices(words, k=25)), lang) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(docs.filter("doc_id % 3 > 0"))
+    assert model.steps.nbytes <= language.MODEL_BYTES
+    got = {r.doc_id: r.lang_pred for r in identify_languages(docs.filter("doc_id % 3 = 0"), model).collect()}
+    assert got == {i: lang for i, _, lang in rows if i % 3 == 0}

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from meterwise.llm.scratch import Scratch
 from meterwise.llm.token_files import pack_blocks, read_token_files, unpack_blocks, write_token_files
@@ -45,6 +45,17 @@ def test_added_tokens_are_one_id():
     assert len(ids[0]) == 4 and 50256 in ids[0]
 
 
+@needs_vocabulary
+@pytest.mark.parametrize("settings", [{"add_prefix_space": True}, {"add_prefix_space": False, "use_regex": False}])
+def test_other_ways_to_split_words(tmp_path, settings):
+    plain = Tokenizer.from_file(VOCABULARY)
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(**settings)
+    plain.save(str(tmp_path / "other.json"))
+    texts = ["A plain text, with words.", "words words"]
+    ids = [np.frombuffer(x, "<u4").tolist() for x in TextEncoder(str(tmp_path / "other.json")).encode(texts)]
+    assert ids == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @needs_vocabulary
 def test_store_holds_every_document_in_order(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).select("doc_id", "text")

@@ -34,8 +34,11 @@ def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``judged`` (doc_id, text_hash, kept) drops."""
-    dropped = judged.filter("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    # Whole rows are one column here, so no name of theirs can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    dropped = judged.filter("not kept").select("doc_id", "text_hash").distinct()
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    return rows.join(dropped, same, "left_anti").select(*[F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ All documents start as one group. Each round splits every group by its texts' ne
 group that is left with one document, or whose texts have ended, is done. Few texts share a
 long beginning without being copies, so the first digits are short and later ones ever longer:
 a text of n bytes takes about log(n) rounds. Texts are compared byte by byte, with no digest.
+Rows of a large group are dealt over many tasks before they learn what became of their group.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from meterwise.llm.scratch import Scratch
 WHITESPACE = " \t\n\x0b\x0c\r"
 #: Bytes of the first digit, and how many times as long each next digit is.
 FIRST_DIGIT, GROWTH = 32, 16
+#: A group with more rows than this, and than this share of all rows, is dealt over several tasks.
+PIECE_ROWS, PIECES = 1000, 4096
 
 
 def squeezed(text: Column) -> Column:
@@ -41,12 +44,21 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     while not done or not active.isEmpty():
         digit = F.substring("rest", 1, width)
         ended = F.length("digit") < width
+        # There are at most PIECES groups of more than one piece, however large the corpus is.
+        pieces = F.ceil(F.col("group_size") / max(PIECE_ROWS, active.count() / PIECES)).cast("int")
         best = F.min(F.struct(-F.col("n_points"), F.col("doc_id").isNull(), "doc_id", "text_hash"))
         parts = active.groupBy("part", digit.alias("digit")).agg(F.count("*").alias("group_size"), best.alias("best")).filter("group_size > 1")
         # The number of a part is drawn once and stored, so a repeated task can't change it.
-        parts = scratch.table(parts.select("part", "digit", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.text_hash").alias("keep_hash"), ended.alias("ended"), F.monotonically_increasing_id().alias("next")))
+        parts = scratch.table(parts.select("part", "digit", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.text_hash").alias("keep_hash"), ended.alias("ended"), pieces.alias("pieces"), F.monotonically_increasing_id().alias("next")))
         # How many parts go on follows the corpus, so they are never broadcast, whatever their size.
-        split = active.withColumn("digit", digit).join(parts.hint("merge"), ["part", "digit"], "left")
+        place = F.xxhash64("part", "digit").alias("place")
+        large = parts.filter("pieces > 1").groupBy(place).agg(F.max("pieces").alias("most"))
+        dealt = active.withColumn("digit", digit).withColumn("place", place).join(F.broadcast(large), "place", "left")
+        dealt = dealt.withColumn("piece", F.pmod(F.xxhash64("doc_id", "text_hash"), F.coalesce("most", F.lit(1))).cast("int"))
+        # Two groups may share a place: each then has a copy for every piece of the larger one.
+        copies = parts.withColumn("place", place).join(F.broadcast(large), "place", "left")
+        copies = copies.withColumn("piece", F.explode(F.sequence(F.lit(0), F.coalesce("most", F.lit(1)) - 1))).drop("place", "most")
+        split = dealt.join(copies.hint("merge"), ["part", "digit", "piece"], "left")
         goes_on = F.col("next").isNotNull() & ~F.col("ended")
         split = scratch.table(split.select(
             "doc_id", "text_hash", "n_points", "sha",

@@ -3,8 +3,10 @@
 import os
 import random
 
+import pytest
 from compare import differences, duckdb_result
 
+from meterwise.llm import exact_duplicates as module
 from meterwise.llm.exact_duplicates import exact_duplicates
 from meterwise.llm.queries import sql
 
@@ -14,7 +16,9 @@ def test_whole_table_equals_sql(spark, sf001):
     assert differences(exact_duplicates(docs).drop("text_hash").toPandas(), duckdb_result(sf001, sql("exact_duplicates"))) == []
 
 
-def test_long_common_beginnings_and_odd_rows(spark):
+@pytest.mark.parametrize("piece", [module.PIECE_ROWS, 2])
+def test_long_common_beginnings_and_odd_rows(spark, monkeypatch, piece):
+    monkeypatch.setattr(module, "PIECE_ROWS", piece)
     rng = random.Random(2)
     start = "".join(rng.choices("abcé", k=40_000))
     texts = [start + end for end in ("", "x", "y", "x", " x ", "xy")] + [start[:n] for n in (31, 32, 33, 544, 8736, 8736)] + [None, "", " \n", "z", "z "]

@@ -12,17 +12,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.llm.scratch import Scratch
 from meterwise.llm.words import hash_spans, mix64, slices, utf8, word_spans
 
 #: Features; n-grams share them by hash.
 FEATURE_BITS = 17
 FEATURES = 1 << FEATURE_BITS
-#: About this many labelled texts are used to fit the linear model. Counts use all.
-SAMPLE_ROWS = 6000
+#: At most this many labelled texts, with this many features in all, are used to fit the linear model. Counts use all.
+SAMPLE_ROWS, SAMPLE_FEATURES = 6000, 20_000_000
 SMOOTHING = 1.0
 COST = 1.0
 EPOCHS = 12
@@ -110,13 +112,40 @@ def fit_logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def learn_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """A model from ``labelled`` (text, good boolean); rows with a null label are ignored.
+def sampled_features(known: DataFrame, total: int, most_rows: int, most_features: int) -> pd.DataFrame:
+    """Features and label of a random sample of ``known`` (doc_id, text, good), which has ``total`` rows.
+
+    Rows are drawn by a hash of id and text, so copies of a text are drawn one by one, and repeated
+    rows once. The sample ends before the row that would take it beyond one of the two bounds.
+    """
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, part in slices(batch["text"]):
+                found = list(text_features(part))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["draw"].slice(first, len(part)), batch["good"].slice(first, len(part)), pa.array([len(f) for f in found], pa.int64()),
+                     pa.array([f.tobytes() for f in found], pa.binary())], ["draw", "good", "n", "features"])
+
+    drawn = known.withColumn("draw", F.xxhash64(F.lit("sample"), "doc_id", "text"))
+    if total > 2 * most_rows:  # about twice the rows needed, so that few are put in order
+        drawn = drawn.filter(F.col("draw") < int(2**65 * most_rows / total) - 2**63)
+    last = drawn.select("draw").distinct().orderBy("draw").limit(most_rows).agg(F.max("draw")).first()[0]
+    held = Scratch(known.sparkSession, "quality-sample").table(
+        drawn.filter(F.col("draw") <= F.lit(last)).select("draw", "text", "good").mapInArrow(extract, "draw long, good boolean, n long, features binary"))
+    sizes = held.groupBy("draw").agg(F.max("n").alias("n")).toPandas().sort_values("draw")
+    fits = sizes.draw[sizes.n.cumsum() <= most_features]
+    last = int(fits.iloc[-1] if len(fits) else sizes.draw.iloc[0])
+    return held.filter(F.col("draw") <= last).groupBy("draw").agg(F.min(F.struct("good", "features")).alias("row")).select("draw", "row.*").toPandas().sort_values("draw")
+
+
+def learn_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_features: int = SAMPLE_FEATURES) -> QualityModel:
+    """A model from ``labelled`` (doc_id, text, good boolean); rows with a null label are ignored.
 
     If only one class is labelled, every text gets that class's share with a weak prior; without
     labels the score is 0.5.
     """
-    known = labelled.filter("good is not null").select(F.coalesce("text", F.lit("")).alias("text"), "good")
+    known = labelled.filter("good is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "good")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = np.zeros((2, FEATURES), np.int64), np.zeros(2, np.int64)
@@ -129,7 +158,7 @@ def learn_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Qualit
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((found, [-1])).astype(np.int32)), pa.array(np.append(held[0][found], rows[0])), pa.array(np.append(held[1][found], rows[1]))], ["feature", "bad", "good"])
 
     # At most one row for each feature comes back, however many texts there are.
-    counts = known.mapInArrow(count, "feature int, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
+    counts = known.select("text", "good").mapInArrow(count, "feature int, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
     total = counts[counts.feature == -1]
     n_bad, n_good = (int(total.bad.iloc[0]), int(total.good.iloc[0])) if len(total) else (0, 0)
     if not n_bad or not n_good:
@@ -141,15 +170,7 @@ def learn_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Qualit
     good[counts.feature] += counts.good
     ratio = np.log(good / (n_good + 2 * SMOOTHING)) - np.log(bad / (n_bad + 2 * SMOOTHING))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, part in slices(batch["text"]):
-                yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in text_features(part)], pa.binary()), batch["good"].slice(first, len(part))], ["features", "good"])
-
-    part = min(1.0, sample_rows / (n_bad + n_good))
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) < int(part * 1_000_000)
-    sample = known.filter(chosen).mapInArrow(extract, "features binary, good boolean").toPandas()
-    sample = sample.sort_values(["features", "good"], kind="stable")  # the same model whatever order tasks end in
+    sample = sampled_features(known, n_bad + n_good, sample_rows, sample_features)
     rows, labels = [np.frombuffer(x, np.int32) for x in sample.features], sample.good.to_numpy(bool)
     checked = np.arange(len(rows)) % 4 == 3  # margins of texts that the first fit hasn't seen set the probabilities
     first = ratio * fit_hinge([r for r, c in zip(rows, checked) if not c], labels[~checked], ratio)

@@ -3,9 +3,10 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from meterwise.llm.quality import fit_hinge, learn_quality, score_quality
+from meterwise.llm.quality import fit_hinge, learn_quality, sampled_features, score_quality, text_features
 
 
 def test_accuracy_on_other_documents(spark, sf001):
@@ -37,6 +38,16 @@ def test_hinge_loss_is_least():
     assert all(loss(w) <= loss(w + 0.02 * rng.standard_normal(30)) + 1e-3 for _ in range(300))
 
 
+def test_sample_is_bounded_whatever_is_copied(spark):
+    texts = ["a much copied text"] * 900 + [f"text number {i}" for i in range(600)]
+    known = spark.createDataFrame([(i, t, i % 3 > 0) for i, t in enumerate(texts)] + [(0, texts[0], False)] * 500, "doc_id long, text string, good boolean")
+    copied = next(text_features(pa.array(texts[:1]))).tobytes()
+    got = sampled_features(known, 2000, 200, 10**9)
+    assert len(got) == 200 and 80 <= (got.features == copied).sum() <= 160 and 0 < got.good.sum() < 200
+    few = sampled_features(known, 2000, 200, 1000)
+    assert 10 < len(few) < 200 and few.features.map(len).sum() <= 4000 and few.draw.tolist() == got.draw.tolist()[: len(few)]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "fine text"), (3, "long " * 500_000), (3, "x")], "doc_id long, text string")
     labelled = docs.withColumn("good", F.col("doc_id") < 3)

@@ -26,7 +26,7 @@ from meterwise.session import prepare, scratch_dir
 #: Partition of a table's first file, which has its columns and no rows; logs have it in another one.
 COLUMNS, LOG_COLUMNS = "starts=1900-01-01", "part=none"
 #: Tables with one row a day, kept by month: they are a 48th as large as readings.
-MONTHLY = ("daily_consumption_summary", "daily_summary", "daily_cost", "settled_days")
+MONTHLY = ("daily_consumption_summary", "daily_summary", "daily_cost", "settled_days", "compared_days")
 #: Partition of the rows of tables without a date.
 WHOLE = "1900-01-02"
 

@@ -11,7 +11,7 @@ from meterwise.functions.calendar import local_date
 from meterwise.operators.pricing import priced_once, with_region
 from meterwise.operators.store import Warehouse
 from meterwise.plans.common import regions
-from meterwise.plans.jobs import fetched_news, stored_readings, upsert_readings
+from meterwise.plans.jobs import fetched_news, store_news, stored_readings
 from meterwise.sources.tables import Tables
 
 
@@ -27,7 +27,7 @@ def correction_rebill(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
     def body() -> DataFrame:
         stored = stored_readings(wh, t)
-        news = fetched_news(wh, t, stored)
+        news, compared = fetched_news(wh, t)
         changed = news.filter(F.col("stored_kwh").isNull() | (F.col("stored_kwh") != F.col("est_kwh"))).select(
             "mpxn", "account_id", "period_from", "stored_kwh", (F.col("est_kwh") - F.coalesce("stored_kwh", F.lit(0))).alias("more_kwh"))
         priced = priced_once(with_region(changed, regions(t)), t.agreement, t.product_rate)
@@ -45,7 +45,7 @@ def correction_rebill(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         result = wh.stage(days.join(before, ["mpxn", "date"], "left").select(
             "mpxn", "date", "added", "changed", kwh.cast("decimal(18,5)").alias("kwh_before"),
             (kwh + F.col("more_kwh")).cast("decimal(18,5)").alias("kwh_after"), "unpriced", "adjustment_gbp"))
-        upsert_readings(wh, news.drop("stored_kwh"))
+        store_news(wh, news, compared)
         return result
 
     return wh.run_job("correction_rebill", body)

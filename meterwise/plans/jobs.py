@@ -106,10 +106,22 @@ def stored_readings(wh: Warehouse, t: Tables) -> DataFrame:
     return stored if stored is not None else ingest_readings(wh, t.consumption)
 
 
-def fetched_news(wh: Warehouse, t: Tables, stored: DataFrame, since: Column | None = None) -> DataFrame:
-    """Re-fetched readings (from ``since`` on) that ``stored`` lacks or has an older value of.
-
-    Bad pages and readings are quarantined. Column ``stored_kwh`` has the replaced value.
+def day_fingerprints(rows: DataFrame) -> DataFrame:
+    """Per meter and UTC day a fingerprint of its keyed readings, the same in whatever order they come."""
+    content = [F.col(c) for c in ("period_from", "account_id", "energy", *READING_ORDER)]
+    # Readings are unique by key, so none cancels another out; two hashes make 128 bits.
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *content))) for seed in (1, 2)]
+    return rows.groupBy("mpxn", F.to_date("period_from").alias("day")).agg(F.concat_ws("-", F.count("*"), *halves).alias("fingerprint"))
+
+
+def fetched_news(wh: Warehouse, t: Tables, since: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Re-fetched readings (from ``since`` on) that the stored ones lack or have an older value of.
+
+    Meter days that were compared before, with the same fetched readings, are known from their
+    fingerprints. Stored readings only ever give way to newer ones, so such a day has no news, and
+    the stored readings of dates without other days are not read. Bad pages and readings are
+    quarantined. Column ``stored_kwh`` has the replaced value. The second result has the
+    fingerprints of the days compared now, for ``store_news``.
     """
     recent = F.lit(True) if since is None else F.col("period_from") >= since
     pages, bad = parse_pages(t.reading_pages)
@@ -117,11 +129,26 @@ def fetched_news(wh: Warehouse, t: Tables, stored: DataFrame, since: Column | No
     fetched = latest_page_readings(pages).filter(recent)
     checked = reading_rejects(fetched.withColumnRenamed("fetched_at", "landed_at"))
     wh.quarantine("consumption_backfill", "reading_pages", checked.filter(F.col("reason").isNotNull()), READINGS_KEY)
-    rows = keyed_readings(checked.filter(F.col("reason").isNull()).drop("reason", "page_id"))
-    known = stored.filter(recent).select(*READINGS_KEY, F.struct(*READING_ORDER).alias("_stored"), F.col("est_kwh").alias("stored_kwh"))
+    rows = wh.stage(keyed_readings(checked.filter(F.col("reason").isNull()).drop("reason", "page_id")))
+    days, compared = day_fingerprints(rows), wh.read("compared_days")
+    if compared is not None:
+        days = days.join(compared, ["mpxn", "day", "fingerprint"], "left_anti")
+    days = wh.stage(days)
+    # One value per calendar day at most.
+    dates = {r[0] for r in days.select("day").distinct().collect()}
+    rows = rows.withColumn("day", F.to_date("period_from")).join(days, ["mpxn", "day"], "left_semi").select(*rows.columns)
+    known = wh.read("readings", schemas.READINGS, dates).select(*READINGS_KEY, F.struct(*READING_ORDER).alias("_stored"), F.col("est_kwh").alias("stored_kwh"))
     news = rows.join(known, list(READINGS_KEY), "left").filter(
         F.col("_stored").isNull() | (F.struct(*READING_ORDER) > F.col("_stored")))
-    return wh.stage(news.drop("_stored"))
+    return wh.stage(news.drop("_stored")), days
+
+
+def store_news(wh: Warehouse, news: DataFrame, days: DataFrame) -> DataFrame:
+    """Upsert what ``fetched_news`` found, then keep the fingerprints: a run that fails before compares again."""
+    readings = upsert_readings(wh, news.drop("stored_kwh"))
+    if not days.isEmpty():
+        wh.merge("compared_days", days, ("mpxn", "day"), updates_win=True, by_date="day")
+    return readings
 
 
 def consumption_backfill(
@@ -133,16 +160,18 @@ def consumption_backfill(
     A fetched reading counts when its half-hour is missing, or when it is newer
     than the stored one (or as new, with a larger value). Partitions without such a
     reading are not written, so a warehouse that is kept by day leaves all
-    unchanged days alone. The next summary refresh computes the changed days again. Bad pages and readings are quarantined. A warehouse
-    without readings ingests the landed ones first.
+    unchanged days alone. Meter days whose fetched readings are the same as in an
+    earlier run are not compared again. The next summary refresh computes the changed
+    days again. Bad pages and readings are quarantined. A warehouse without readings
+    ingests the landed ones first.
     """
     wh = warehouse if warehouse is not None else Warehouse.scratch(spark, period="day")
     t = Tables(spark, data_dir)
     since = F.date_trunc("day", ts(as_of) - F.make_interval(days=F.lit(retention_days)))
 
     def body() -> DataFrame:
-        stored = stored_readings(wh, t)
-        return upsert_readings(wh, fetched_news(wh, t, stored, since).drop("stored_kwh"))
+        stored_readings(wh, t)
+        return store_news(wh, *fetched_news(wh, t, since))
 
     return wh.run_job("consumption_backfill", body)
 
@@ -328,6 +357,8 @@ def retention_prune(
             wh.replace("consumption", cons.filter(~old_reading), by_date="period_from")
         wh.drop_before("consumption", "period_from", first_kept)
         wh.drop_before("readings", "period_from", first_kept)
+        # Pages may fill pruned days again, so these count as not yet compared.
+        wh.drop_before("compared_days", "day", first_kept)
         wh.replace("product_rate", rates.filter(~old_rate))
         return report
 

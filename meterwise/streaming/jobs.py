@@ -15,7 +15,7 @@ from meterwise.operators.pricing import priced_readings
 from meterwise.operators.readings import daily_totals, latest_delivery, valid_readings, with_kwh
 from meterwise.operators.regions import account_region
 from meterwise.operators.store import Warehouse
-from meterwise.plans.jobs import READINGS_KEY, READING_ORDER, keyed_readings, reading_rejects
+from meterwise.plans.jobs import READINGS_KEY, READING_ORDER, keyed_readings, reading_rejects, upsert_readings
 from meterwise.sources.pages import latest_page_readings, parse_pages
 from meterwise.sources.tables import Tables
 from meterwise.streaming.runner import once_per_batch, run_until_drained, table_stream
@@ -50,7 +50,7 @@ def readings_stream_ingest(
         _quarantine_once(wh, "readings_stream_ingest", batch_id, checked.filter(F.col("reason").isNotNull()),
                          READINGS_KEY)
         rows = keyed_readings(checked.filter(F.col("reason").isNull()).drop("reason"))
-        wh.merge("readings", rows, READINGS_KEY, READING_ORDER, by_date="period_from")
+        upsert_readings(wh, rows)
 
     run_until_drained(stream, handle, f"{wh.root}/_checkpoints/readings_stream_ingest", "readings_stream_ingest")
     out = wh.read("readings")

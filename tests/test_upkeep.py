@@ -184,3 +184,42 @@ def test_backfill_fills_and_corrects_stored_readings(spark):
         written = files_of(wh, "readings")
         assert {f.split("starts=")[1][:10] for f in written - before} <= {"2026-02-02"}
         before = written
+
+
+def test_backfill_reads_only_days_with_other_fetched_readings(spark, monkeypatch):
+    landed = [reading("1", datetime(2026, 2, d), "1") for d in (1, 2, 3)]
+    pages = [page(d, datetime(2026, 3, 2), (d, f"2026-02-0{d}T00:00:00", f"2026-02-0{d}T00:30:00")) for d in (1, 2, 3)]
+    later = page(9, datetime(2026, 3, 3), (7, "2026-02-02T00:00:00", "2026-02-02T00:30:00"))
+    first, second = folder(spark, consumption=landed, reading_pages=pages), folder(spark, consumption=landed, reading_pages=[later, *pages[::-1]])
+    wh, asked = new_warehouse(spark), []
+    read = Warehouse.read
+
+    def noted(self, name, schema=None, dates=None):
+        if name == "readings" and schema is not None and dates is not None:
+            asked.append({d.day for d in dates})
+        return read(self, name, schema, dates)
+
+    def backfilled(data):
+        asked.clear()
+        got = jobs.consumption_backfill(spark, data, "2026-03-03 12:00:00", warehouse=wh)
+        return asked[0], {r.period_from.day: int(r.raw_value) for r in got.collect()}
+
+    monkeypatch.setattr(Warehouse, "read", noted)
+    assert backfilled(first) == ({1, 2, 3}, {1: 1, 2: 2, 3: 3})
+    assert backfilled(first) == (set(), {1: 1, 2: 2, 3: 3})
+    assert backfilled(second) == ({2}, {1: 1, 2: 7, 3: 3})
+    wh.drop_before("readings", "period_from", date(2026, 2, 3))
+    wh.drop_before("compared_days", "day", date(2026, 2, 3))
+    assert backfilled(second) == ({1, 2}, {1: 1, 2: 7, 3: 3})
+
+
+def test_streamed_corrections_of_old_days_reach_the_summary(spark):
+    old, recent = reading("1", datetime(2026, 1, 5), "1"), reading("1", datetime(2026, 2, 20), "1")
+    data, wh = folder(spark, consumption=[old, recent], daily_consumption_summary=[]), new_warehouse(spark)
+    readings_stream_ingest(spark, data, wh)
+    jobs.summary_refresh(spark, data, "2026-02-21 12:00:00", wh)
+    newer = (*reading("1", datetime(2026, 1, 5), "4")[:-1], datetime(2026, 3, 2))
+    spark.createDataFrame([newer], schemas.CONSUMPTION).write.mode("append").parquet(os.path.join(data, "consumption.parquet"))
+    readings_stream_ingest(spark, data, wh)
+    jobs.summary_refresh(spark, data, "2026-02-21 12:00:00", wh)
+    assert {r.date: int(r.total_kwh) for r in wh.read("daily_consumption_summary").collect()} == {date(2026, 1, 5): 4, date(2026, 2, 20): 1}

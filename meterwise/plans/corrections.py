@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.calendar import local_date
-from meterwise.operators.pricing import priced_once, with_region
+from meterwise.operators.pricing import priced_once
 from meterwise.operators.store import Warehouse
 from meterwise.plans.common import regions
 from meterwise.plans.jobs import fetched_news, store_news, stored_readings
@@ -30,9 +30,9 @@ def correction_rebill(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         news, compared = fetched_news(wh, t)
         changed = news.filter(F.col("stored_kwh").isNull() | (F.col("stored_kwh") != F.col("est_kwh"))).select(
             "mpxn", "account_id", "period_from", "stored_kwh", (F.col("est_kwh") - F.coalesce("stored_kwh", F.lit(0))).alias("more_kwh"))
-        priced = priced_once(with_region(changed, regions(t)), t.agreement, t.product_rate)
+        priced = priced_once(changed, t.agreement, t.product_rate, regions(t), ("stored_kwh", "more_kwh"))
         pence = F.coalesce(F.sum(F.col("more_kwh") * F.col("unit_rate")), F.lit(0))
-        days = wh.stage(priced.withColumn("date", local_date("period_from")).groupBy("mpxn", "date").agg(
+        days = wh.stage(priced.groupBy("mpxn", "date").agg(
             F.count(F.when(F.col("stored_kwh").isNull(), 1)).alias("added"), F.count("stored_kwh").alias("changed"),
             F.sum("more_kwh").alias("more_kwh"), F.count(F.when(F.col("rate_id").isNull(), 1)).alias("unpriced"),
             (F.round(pence, 0) / 100).cast("decimal(18,2)").alias("adjustment_gbp")))

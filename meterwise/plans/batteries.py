@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.calendar import expected_slots
 from meterwise.operators.battery import cost_with_battery
-from meterwise.plans.statements import priced_readings_once
+from meterwise.operators.pricing import priced_days
+from meterwise.plans.common import readings, regions
 from meterwise.sources.tables import Tables
 
 
@@ -32,9 +33,14 @@ def battery_savings(spark: SparkSession, data_dir: str, capacity: float = 5.0, p
                 [batch["mpxn"], batch["date"], pa.array(plain, pa.float64()), pa.array([min(b, p) for b, p in zip(best, plain)], pa.float64())],
                 ["mpxn", "date", "cost", "best"])
 
-    priced = priced_readings_once(Tables(spark, data_dir), energies=("E",)).filter("rate_id is not null")
-    slot = F.struct("period_from", F.col("unit_rate").cast("double").alias("unit_rate"), F.col("kwh").cast("double").alias("kwh"))
-    days = priced.groupBy("mpxn", "date").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+    t = Tables(spark, data_dir)
+    rd = readings(t, ("E",)).select("mpxn", "period_from", "account_id", "kwh")
+    priced = F.filter("slots", lambda s: s["rate"]["unit_rate"].isNotNull())
+    slots = F.transform(priced, lambda s: F.struct(
+        s["period_from"].alias("period_from"), s["rate"]["unit_rate"].cast("double").alias("unit_rate"), s["kwh"].cast("double").alias("kwh")))
+    # A day whose agreement or account changes comes in several rows.
+    days = priced_days(rd, t.agreement, t.product_rate, regions(t), ("kwh",)).groupBy("mpxn", "date").agg(
+        F.sort_array(F.flatten(F.collect_list(slots))).alias("slots"))
     full = days.filter(F.size("slots") == expected_slots("date")).select("mpxn", "date", F.struct(F.col("slots.unit_rate").alias("unit_rate"), F.col("slots.kwh").alias("kwh")).alias("day"))
     return full.mapInArrow(costs, "mpxn string, date date, cost double, best double").groupBy("mpxn", F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("days"), F.sum("cost").alias("cost_gbp"), F.sum("best").alias("battery_cost_gbp"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.calendar import local_date
@@ -17,8 +17,7 @@ from meterwise.plans.common import (
     regions,
     ts,
 )
-from meterwise.operators.temporal import interval_join
-from meterwise.operators.pricing import RATE_BUCKET_SECONDS, rates_for_join
+from meterwise.operators.temporal import for_each_point, in_force, with_ranges_of_day
 from meterwise.sources.tables import Tables
 
 PRICED_COLUMNS = (
@@ -113,45 +112,42 @@ def tariff_comparison(
     t = Tables(spark, data_dir)
     where = (F.col("period_from") >= ts(range_from)) & (F.col("period_from") < ts(range_to))
     rd = readings(t, ("E",), where).select("mpxn", "account_id", "period_from", "raw_value")
+    # Readings are gathered by day, and meet the prices of all products of their region at once.
+    days = rd.groupBy("mpxn", local_date("period_from").alias("date")).agg(
+        F.max("account_id").alias("_account"), F.collect_list(F.struct("period_from", "raw_value")).alias("slots"))
     # A meter whose readings name several accounts belongs to one of them.
-    per_meter = rd.groupBy("mpxn").agg(F.max("account_id").alias("account_id"), F.count(F.lit(1)).alias("_readings"))
-    meter_products = per_meter.join(comparison_candidates(t), "account_id", "inner").select(
-        "mpxn", "account_id", "product_code", "region", "_readings"
-    )
-    options = rd.join(meter_products.select("mpxn", "product_code", "region"), "mpxn", "inner")
-    priced = interval_join(
-        options, rates_for_join(t.product_rate), ["product_code", "region"], "period_from", "rate_from",
-        "rate_to", bucket_seconds=RATE_BUCKET_SECONDS,
-    )
-    # Overlapping windows may price one reading twice: collapse to one row per
-    # reading first, then per local day (two plain aggregates, no distinct count).
-    per_reading = priced.groupBy("mpxn", "product_code", "period_from").agg(
-        F.sum(F.col("raw_value") * F.col("unit_rate")).alias("_v"),
-        F.max("standing_charge").alias("_s"),
-    )
-    daily = (
-        per_reading.withColumn("date", local_date("period_from"))
-        .groupBy("mpxn", "product_code", "date")
-        .agg(
-            F.count(F.lit(1)).alias("_priced"),
-            F.sum("_v").alias("_var"),
-            F.max("_s").alias("_stand"),
-        )
-    )
-    totals = daily.groupBy("mpxn", "product_code").agg(
-        F.sum("_priced").alias("priced"),
+    meter = Window.partitionBy("mpxn")
+    days = days.select("mpxn", "date", "slots", F.max("_account").over(meter).alias("account_id"))
+    options = comparison_candidates(t).groupBy("account_id", "region").agg(F.collect_set("product_code").alias("_products"))
+    rates = t.product_rate.select("product_code", "region", "valid_from", "valid_to", "unit_rate", "standing_charge")
+    met = with_ranges_of_day(days.join(options, "account_id"), rates, ["region"], "valid_from", "valid_to", "_rates")
+    compared = met.select("mpxn", "account_id", "slots", "_rates", F.explode("_products").alias("product_code"))
+    own = F.filter("_rates", lambda r: r["product_code"] == F.col("product_code"))
+    # Overlapping windows may price one reading twice; it still counts once.
+    cost = lambda slot, known: F.transform(
+        in_force(known, slot["period_from"], "valid_from", "valid_to"),
+        lambda r: F.struct((slot["raw_value"] * r["unit_rate"]).cast("decimal(38,11)").alias("pence"), r["standing_charge"].alias("standing")))
+    costs = compared.select(
+        "mpxn", "account_id", "product_code", F.size("slots").alias("_readings"),
+        F.filter(for_each_point("slots", own, cost), lambda found: F.size(found) > 0).alias("_costs"))
+    pence = F.aggregate(F.flatten("_costs"), F.lit(0).cast("decimal(38,11)"), lambda total, c: (total + c["pence"]).cast("decimal(38,11)"))
+    out = costs.select(
+        "mpxn", "account_id", "product_code", "_readings", F.size("_costs").alias("priced"), pence.alias("_var"),
+        F.array_max(F.flatten("_costs")["standing"]).alias("_stand"),
+    ).groupBy("mpxn", "account_id", "product_code").agg(
+        F.sum("_readings").alias("_readings"),
+        F.sum("priced").alias("priced"),
         F.sum("_var").alias("variable_pence"),
         F.sum("_stand").alias("standing_pence"),
     )
-    out = meter_products.join(totals, ["mpxn", "product_code"], "left")
     var = F.coalesce("variable_pence", F.lit(0)).cast("decimal(38,11)")
     stand = F.coalesce("standing_pence", F.lit(0)).cast("decimal(38,6)")
     return out.select(
         "mpxn",
         "product_code",
         "account_id",
-        F.coalesce("priced", F.lit(0)).cast("long").alias("priced"),
-        (F.col("_readings") - F.coalesce("priced", F.lit(0))).cast("long").alias("unpriced"),
+        "priced",
+        (F.col("_readings") - F.col("priced")).alias("unpriced"),
         var.alias("variable_pence"),
         stand.alias("standing_pence"),
         F.round((var + stand) / 100, 2).cast("decimal(38,2)").alias("total_gbp"),

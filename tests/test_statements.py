@@ -11,7 +11,7 @@ import pytest
 from compare import differences, duckdb_result
 from meterwise import schemas
 from meterwise.operators.store import Warehouse
-from meterwise.plans import backtest, estimates, segments, statements
+from meterwise.plans import backtest, batteries, estimates, pricing, segments, statements
 from meterwise.plans.sql import text
 
 
@@ -21,6 +21,13 @@ def test_statements_equal_their_sql(spark, sf0001, report):
     assert len(got) and not differences(got, duckdb_result(sf0001, text(report.__name__)))
 
 
+@pytest.mark.parametrize("report", [statements.monthly_statement, statements.consumption_by_tariff_type, batteries.battery_savings, pricing.tariff_comparison])
+def test_readings_are_not_copied_to_find_their_rates(spark, sf0001, report):
+    plan = report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_rates" in plan or "_short" in plan
+    assert "_bucket" not in plan
+
+
 def folder(spark, **tables):
     path = tempfile.mkdtemp(prefix="tables-")
     for name, (rows, schema) in tables.items():

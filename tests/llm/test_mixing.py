@@ -77,3 +77,12 @@ def test_weights_change_along_the_curriculum(spark):
     half = len(rows) // 2
     share = lambda some: sum(r.source == "s1" for r in some) / len(some)
     assert share(rows[:half]) == pytest.approx(1 / 3, abs=0.05) and share(rows[half:]) == pytest.approx(0.6, abs=0.05)
+
+
+def test_positions_are_parts_of_all_words(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('a b ', id) as text", "concat('s', id % 3) as source")
+    for some in (docs, docs.filter("source = 's0'")):
+        items = some.select("doc_id", "source", word_count(some["text"]).alias("size"), tie_break("doc_id", "text").alias("tie"))
+        uses = sorted(u for r in mix(items, [(0.0, 2.0), (1.0, 3.0), (1.0, 1.0)], share=0.5).collect() for u in r.uses)
+        for tenth in range(1, 10):
+            assert uses[len(uses) * tenth // 10].position == pytest.approx(tenth / 10, abs=0.02)

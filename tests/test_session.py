@@ -23,3 +23,8 @@ def tasks(session, rows):
 
 def test_more_rows_make_more_tasks(new_session):
     assert tasks(prepare(new_session), 2_000_000) >= 3
+
+
+def test_few_partitions_of_the_session_do_not_make_large_tasks(new_session):
+    new_session.conf.set("spark.sql.shuffle.partitions", "1")
+    assert tasks(prepare(new_session), 2_000_000) >= 3

@@ -3,9 +3,9 @@
 No table format with MERGE is assumed. Keyed tables are ordinary Parquet tables
 partitioned by date: ``starts`` is the first date of the day, week or month that a
 row falls into (one fixed date for tables without a date). An upsert reads only the
-partitions that its rows fall into, writes the merged rows to a scratch table,
-and lets Spark overwrite just these partitions from it (dynamic partition
-overwrite). Logs have a partition for each run, which a repeated run overwrites.
+partitions that its rows fall into, and lets Spark overwrite just these with the
+merged rows (dynamic partition overwrite, which replaces files once all new ones are
+written). Logs have a partition for each run, which a repeated run overwrites.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import time
 import traceback
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,15 +192,18 @@ class Warehouse:
         updates_win: bool = False,
         base: DataFrame | None = None,
         by_date: str | None = None,
+        unique: bool = False,
     ) -> DataFrame:
         """Upsert ``updates`` into table ``name`` keyed by ``key``.
 
         Per key the row with the greatest ``order`` wins; with ``updates_win`` an
-        update always replaces the stored row (``order`` then only ranks updates).
+        update always replaces the stored row (``order`` then only ranks updates), so
+        the other stored rows need no comparing.
         Stored columns that the updates lack stay; they are null in updated rows.
         ``base`` seeds a table that does not exist yet. Re-running with the same
         updates gives the same table. ``by_date`` names the key column by whose date
         the table is kept; only partitions with updates are then read and written.
+        ``unique`` says that no two updates share a key, which spares looking for the one that wins.
         """
         stored, given = self.read(name), updates
         cols = list(updates.columns)
@@ -209,7 +214,15 @@ class Warehouse:
                 # One value per calendar day at most.
                 touched = {r[0] for r in updates.select(self._starts(name, by_date)).distinct().collect()}
                 stored = self.read(name, stored.schema, touched)
+        if stored is not None and updates_win:
+            best = updates if unique else keep_latest(updates, key, order)
+            updated = best.select(*[F.col(k).alias(f"_updated_{k}") for k in key])
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_updated_{k}")) for k in key])
+            merged = best.unionByName(stored.join(updated, same, "left_anti"), allowMissingColumns=True).select(*cols)
+            return self._merged(name, merged, by_date, updates, given)
         old = stored if stored is not None else base
+        if old is None and unique:
+            return self.replace(name, updates, by_date)
         combined = updates.withColumn("_seq", F.lit(1))
         if old is not None:
             known = old.select(*[c for c in cols if c in old.columns]).withColumn("_seq", F.lit(0))
@@ -218,9 +231,10 @@ class Warehouse:
         merged = keep_latest(combined, key, ranking).select(*cols)
         if stored is None:
             return self.replace(name, merged, by_date)
-        held = self.stage(merged)
-        self._overwrite(name, held, by_date)
-        self._drop(held)
+        return self._merged(name, merged, by_date, updates, given)
+
+    def _merged(self, name: str, merged: DataFrame, by_date: str | None, updates: DataFrame, given: DataFrame) -> DataFrame:
+        self._overwrite(name, merged, by_date)
         self._drop(updates, unless=given)
         return self.read(name, merged.schema)
 

@@ -74,8 +74,10 @@ def ingest_readings(warehouse: Warehouse, landed: DataFrame, job_name: str = "re
     return upsert_readings(warehouse, rows)
 
 
-def upsert_readings(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Upsert keyed readings (latest delivery wins) and log the meter days that they touch.
+def upsert_readings(warehouse: Warehouse, rows: DataFrame, newer: bool = False) -> DataFrame:
+    """Upsert keyed readings, one a half-hour (latest delivery wins), and log the meter days that they touch.
+
+    ``newer`` says that all are known to win over the stored ones.
 
     The log tells the next summary refresh which old days to compute again. Before the first
     refresh there is nothing to log: it looks at all days.
@@ -84,7 +86,7 @@ def upsert_readings(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         rows = warehouse.stage(rows)
         days = rows.select("mpxn", local_date("period_from").alias("date")).distinct()
         warehouse.append("touched_days", days.withColumn("logged_at", F.lit(time.time_ns() // 1000)), uuid.uuid4().hex)
-    return warehouse.merge("readings", rows, READINGS_KEY, READING_ORDER, by_date="period_from")
+    return warehouse.merge("readings", rows, READINGS_KEY, READING_ORDER, updates_win=newer, by_date="period_from", unique=True)
 
 
 def current_readings(warehouse: Warehouse, t: Tables) -> DataFrame:
@@ -145,7 +147,7 @@ def fetched_news(wh: Warehouse, t: Tables, since: Column | None = None) -> tuple
 
 def store_news(wh: Warehouse, news: DataFrame, days: DataFrame) -> DataFrame:
     """Upsert what ``fetched_news`` found, then keep the fingerprints: a run that fails before compares again."""
-    readings = upsert_readings(wh, news.drop("stored_kwh"))
+    readings = upsert_readings(wh, news.drop("stored_kwh"), newer=True)
     if not days.isEmpty():
         wh.merge("compared_days", days, ("mpxn", "day"), updates_win=True, by_date="day")
     return readings

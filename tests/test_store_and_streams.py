@@ -44,3 +44,16 @@ def test_readings_stream_restart_equals_batch(spark, sf0001):
     b = batch.select(*cols).exceptAll(streamed.select(*cols)).count()
     assert a == 0 and b == 0
     assert streamed.groupBy("mpxn", "period_from").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_winning_updates_leave_other_stored_rows_alone(spark, monkeypatch):
+    wh = Warehouse.scratch(spark)
+    day = "timestamp'2026-03-03 00:00:00'"
+    wh.merge("values", spark.range(1000).selectExpr("nullif(id, 7) as id", f"{day} as at", "1 as value", "'x' as note"), ("id", "at"), by_date="at")
+    staged, stage = [], wh.stage
+    monkeypatch.setattr(wh, "stage", lambda df: staged.append(df.count()) or stage(df))
+    updates = spark.range(7, 9).selectExpr("nullif(id, 7) as id", f"{day} as at", "2 as value")
+    out = wh.merge("values", updates, ("id", "at"), updates_win=True, by_date="at")
+    assert out.count() == 1000 and sorted((r.id is None, r.id, r.note) for r in out.filter("value = 2").collect()) == [(False, 8, None), (True, None, None)]
+    # Only the updates are written besides the table itself, not the stored rows with them.
+    assert staged == [2]

@@ -45,6 +45,36 @@ def test_added_tokens_are_one_id():
     assert len(ids[0]) == 4 and 50256 in ids[0]
 
 
+@needs_vocabulary
+def test_a_word_is_looked_up_once_however_often_it_recurs():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    encoder, texts = TextEncoder(VOCABULARY), ["many words and many more words"] * 50
+    encoder.known = Counted()
+    for _ in range(2):
+        encoder.known.lookups = 0
+        ids = encoder.encode(texts)
+        assert [np.frombuffer(x, "<u4").tolist() for x in ids] == [plain_encoder()(texts[0])] * 50
+        assert encoder.known.lookups <= 5  # "many" that begins a text and "many" after a space differ
+
+
+@needs_vocabulary
+def test_ids_are_right_when_no_more_words_can_be_remembered():
+    encoder, plain = TextEncoder(VOCABULARY, remembered=3), plain_encoder()
+    for text in ("one two", "two three four five", "five one six, two."):
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain(text)
+        assert len(encoder.known) <= 3
+
+
 @needs_vocabulary
 @pytest.mark.parametrize("settings", [{"add_prefix_space": True}, {"add_prefix_space": False, "use_regex": False}])
 def test_other_ways_to_split_words(tmp_path, settings):
